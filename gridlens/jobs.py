@@ -9,14 +9,18 @@ they call take every parameter explicitly.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridlens.operators import approx, feed, history, marts, quality, series, slices, trends, upsert
 from gridlens.operators import emissions as em
-from gridlens.operators import marts
 from gridlens.operators.staging import stage_generation as _stage
-from gridlens.session import use_utc
+from gridlens.plans import loads, publish, refresh
+from gridlens.session import new_run_dir, use_utc
+from gridlens.sources import archive, landing, tables
 from gridlens.sources import factors as fx
-from gridlens.sources import tables
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,5 +157,379 @@ def fuel_mix_pivot(spark: SparkSession, folder: str) -> DataFrame:
 def scoped_hourly_intensity(spark: SparkSession, folder: str,
                             codes: tuple[str, ...] = ("MERID",)) -> DataFrame:
     """Hourly intensity of the listed operator codes only."""
-    from gridlens.operators.slices import scope_respondents
-    return marts.hourly_intensity(scope_respondents(_emissions(spark, folder), list(codes)))
+    return marts.hourly_intensity(slices.scope_respondents(_emissions(spark, folder), list(codes)))
+
+
+# --- slices and legacy reports ---------------------------------------------
+
+# The operator and hours the legacy slice reports look at by default.
+DEFAULT_SLICE_NAME = "Meridian Interchange Authority, Inc."
+DEFAULT_SLICE_HOUR = 2
+DEFAULT_FUEL = "Solar"
+DEFAULT_FUEL_HOURS = (17, 23)
+PREVIEW_ROWS = 20
+
+
+def respondent_hour_slice(spark: SparkSession, folder: str, name: str = DEFAULT_SLICE_NAME,
+                          hour: int = DEFAULT_SLICE_HOUR) -> DataFrame:
+    """Raw readings of one operator name at one UTC hour of day, all dates."""
+    return slices.respondent_hour_slice(_raw(spark, folder), name, hour)
+
+
+def fuel_hours_slice(spark: SparkSession, folder: str, fuel: str = DEFAULT_FUEL,
+                     lo: int = DEFAULT_FUEL_HOURS[0], hi: int = DEFAULT_FUEL_HOURS[1]) -> DataFrame:
+    """Raw readings of one fuel name within an inclusive UTC hour range."""
+    return slices.fuel_hours_slice(_raw(spark, folder), fuel, lo, hi)
+
+
+def slice_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the default fuel-hours slice and how many lie beyond the preview."""
+    return slices.slice_count(fuel_hours_slice(spark, folder), PREVIEW_ROWS)
+
+
+def preview_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """The first rows of the default fuel-hours slice by reading key."""
+    return slices.preview(fuel_hours_slice(spark, folder), PREVIEW_ROWS)
+
+
+def emissions_total_at_hour(spark: SparkSession, folder: str, name: str = DEFAULT_SLICE_NAME,
+                            hour: int = DEFAULT_SLICE_HOUR) -> DataFrame:
+    """Legacy total of value x factor over one operator-hour slice; no default factor."""
+    return slices.emissions_total_at_hour(
+        slices.respondent_hour_slice(_raw(spark, folder), name, hour), _factors(spark, folder)
+    )
+
+
+def snapshot_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table's business columns in key order."""
+    return slices.snapshot(_raw(spark, folder))
+
+
+def rolling_window(spark: SparkSession, folder: str, now: dt.datetime | None = None,
+                   days: int = 60) -> DataFrame:
+    """Raw readings inside the load window ending at ``now`` floored to the hour.
+
+    Without ``now``, the window ends at the newest reading's hour, which
+    keeps reruns over the same table identical.
+    """
+    raw = _raw(spark, folder)
+    if now is None:
+        newest = raw.agg(F.max("period")).first()[0]
+        now = newest or dt.datetime(1970, 1, 1)
+    return slices.rolling_window(raw, now, days)
+
+
+# --- quality checks and profiles --------------------------------------------
+
+RAW_COLUMNS = ["id", "period", "respondent", "respondent_name", "fueltype", "type_name", "value",
+               "value_units", "created_at"]
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts of every raw column."""
+    return quality.check_not_null(_raw(spark, folder), RAW_COLUMNS)
+
+
+def check_unique(spark: SparkSession, folder: str, column: str = "id") -> DataFrame:
+    """Repeated values of one raw column (default ``id``)."""
+    return quality.check_unique(_raw(spark, folder), column)
+
+
+def check_unique_combination(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated (period, respondent, fueltype) texts among archived records."""
+    return quality.check_unique_combination(
+        tables.feed_records(use_utc(spark), folder), ["period", "respondent", "fueltype"]
+    )
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty declared checks over raw, factors, staging and emissions."""
+    raw = _raw(spark, folder)
+    factor_df = tables.fuel_factors(spark, folder)
+    staging = _stage(raw)
+    return quality.quality_report(raw, factor_df, staging,
+                                  em.row_emissions(staging, fx.load_factors(factor_df)))
+
+
+def check_freshness(spark: SparkSession, folder: str, now: dt.datetime | None = None,
+                    warn_hours: float = 12, error_hours: float = 24) -> DataFrame:
+    """Age of the newest load against thresholds.
+
+    Without ``now`` the clock is the start of the newest logged pull, so the
+    check asks whether the raw table caught up with the latest pull.
+    """
+    raw = _raw(spark, folder)
+    if now is None:
+        latest = tables.pull_runs(spark, folder).agg(F.max("run_ts")).first()[0]
+        now = latest or dt.datetime(1970, 1, 1)
+    return quality.check_freshness(raw, now, warn_hours, error_hours)
+
+
+def check_intensity_bounds(spark: SparkSession, folder: str, lo: float = 0.0,
+                           hi: float = 1.5) -> DataFrame:
+    """Hourly intensities outside [lo, hi]."""
+    return quality.check_intensity_bounds(hourly_intensity(spark, folder), lo, hi)
+
+
+def check_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuel names that fell back to the default factor."""
+    return quality.check_imputation(_emissions(spark, folder))
+
+
+def check_accepted_fuels(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported fuel names that the factor table does not know."""
+    return quality.check_accepted_fuels(_raw(spark, folder), _factors(spark, folder))
+
+
+def unit_mismatch_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Series reported in units other than MW."""
+    return quality.unit_mismatch_check(_raw(spark, folder))
+
+
+def negative_generation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative readings per operator and fuel name."""
+    return quality.negative_generation_report(_raw(spark, folder))
+
+
+def respondent_name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Operator codes seen under more than one name."""
+    return quality.respondent_name_changes(_raw(spark, folder))
+
+
+def fuel_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuel codes and names in use, and whether the factor table knows them."""
+    return quality.fuel_catalog(_raw(spark, folder), _factors(spark, folder))
+
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing hours inside each operator-and-fuel series."""
+    return series.coverage_gaps(_raw(spark, folder))
+
+
+def fuel_series_islands(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive reported hours per operator-and-fuel series."""
+    return series.fuel_series_islands(_raw(spark, folder))
+
+
+# --- trends and rankings ---------------------------------------------------
+
+def trailing_24h_intensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each operator's intensity over the trailing 24 hours, every hour."""
+    return trends.trailing_24h_intensity(_emissions(spark, folder))
+
+
+def intensity_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly intensity beside the same hour of the previous day."""
+    return trends.intensity_day_over_day(_emissions(spark, folder))
+
+
+def fuel_mix_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-to-day change in each fuel's share of an operator's generation."""
+    return trends.fuel_mix_shift(fuel_share_by_day(spark, folder))
+
+
+def cleanest_hours(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k cleanest hours per operator and UTC day."""
+    return trends.cleanest_hours(hourly_intensity(spark, folder), k)
+
+
+def cleanest_window(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """The cleanest run of k consecutive hours per operator and UTC day."""
+    return trends.cleanest_window(_emissions(spark, folder), k)
+
+
+def respondent_daily_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Operators ranked cleanest to dirtiest on each UTC day."""
+    return trends.respondent_daily_ranking(daily_intensity(spark, folder))
+
+
+# --- approximate summaries -------------------------------------------------
+
+def approx_intensity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p10, p50, p90 of hourly intensity per operator."""
+    return approx.approx_intensity_quantiles(hourly_intensity(spark, folder))
+
+
+def approx_generation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50 and p95 of raw generation per fuel name."""
+    return approx.approx_generation_quantiles(_raw(spark, folder))
+
+
+def approx_distinct_keys_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct reading keys per archived pull."""
+    return approx.approx_distinct_keys_per_run(tables.feed_records(use_utc(spark), folder))
+
+
+# --- archived pulls ---------------------------------------------------------
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.feed_records(use_utc(spark), folder)
+
+
+def _runs(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.pull_runs(use_utc(spark), folder)
+
+
+def normalize_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived records typed: period as a UTC hour, value as decimal(15,2)."""
+    return feed.normalize_feed_records(_feed(spark, folder))
+
+
+def validate_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archived record with its rejection reason, or null."""
+    return feed.validate_feed_records(_feed(spark, folder))
+
+
+def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived records that fail validation, as received, with their reason."""
+    return feed.quarantine_invalid_records(_feed(spark, folder), _runs(spark, folder))
+
+
+def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archived pull: records submitted and the window requested."""
+    return feed.load_metrics(_feed(spark, folder), _runs(spark, folder))
+
+
+def duplicate_keys_in_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys delivered more than once within one pull."""
+    return feed.duplicate_keys_in_run(_feed(spark, folder))
+
+
+def upsert_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table with every valid archived record merged in."""
+    valid = feed.valid_readings(_feed(spark, folder), _runs(spark, folder))
+    return upsert.upsert_generation(_raw(spark, folder), valid)
+
+
+def stamp_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids and first-load times for keys new to the raw table."""
+    valid = feed.valid_readings(_feed(spark, folder), _runs(spark, folder))
+    return upsert.stamp_identity(_raw(spark, folder), valid)
+
+
+def revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each reading's value was revised across pulls."""
+    return history.revision_history(_feed(spark, folder), _runs(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str, min_lag_hours: float = 24.0) -> DataFrame:
+    """Keys first published long after their hour and new to the raw table."""
+    return history.late_arrivals(
+        _feed(spark, folder), _runs(spark, folder), _raw(spark, folder), min_lag_hours
+    )
+
+
+def run_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pull: records, invalid records, keys inserted, updated, unchanged."""
+    return history.run_change_summary(
+        _raw(spark, folder), _feed(spark, folder), _runs(spark, folder)
+    )
+
+
+def _middle_ok_run(spark: SparkSession, folder: str) -> int:
+    """An ``ok`` pull present in the archive: the middle one in arrival order."""
+    okp = feed.ok_pulls(_runs(spark, folder)).join(
+        _feed(spark, folder).select("run_id").distinct(), "run_id", "left_semi"
+    )
+    ids = [r[0] for r in okp.orderBy("run_ts", "run_id").select("run_id").collect()]
+    if not ids:
+        raise ValueError("the archive holds no ok pull")
+    return ids[(len(ids) - 1) // 2]
+
+
+def raw_as_of_run(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """The raw table as it stood right after pull ``run_id`` (default: the middle pull)."""
+    rid = _middle_ok_run(spark, folder) if run_id is None else run_id
+    return history.raw_as_of_run(_raw(spark, folder), _feed(spark, folder), _runs(spark, folder),
+                                 rid)
+
+
+# --- landed pages -----------------------------------------------------------
+
+def unnest_landing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One text row per record of each distinct parseable landed page."""
+    return landing.unnest_landing_pages(tables.landing_pages(use_utc(spark), folder))
+
+
+def landing_page_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed page: copies, parse status, records and claimed total."""
+    return landing.landing_page_audit(tables.landing_pages(use_utc(spark), folder))
+
+
+# --- jobs that write (into a fresh folder under spark.checkpoint.dir) -------
+
+def archive_pull_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every ok pull as JSON Lines, one folder per pull, and read it back."""
+    out = new_run_dir(spark, "archive")
+    archive.archive_pull_records(_feed(spark, folder), _runs(spark, folder), out)
+    return archive.read_archive(spark, out)
+
+
+def _latest_ok_run(spark: SparkSession, folder: str) -> int:
+    ids = loads.archived_ok_pulls(_feed(spark, folder), _runs(spark, folder))
+    if not ids:
+        raise ValueError("the archive holds no ok pull")
+    return ids[-1]
+
+
+def ingest_pull_run(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """Load one pull (default: the newest ok pull) or reject it whole.
+
+    Returns the resulting raw table: the upserted table when the pull is
+    valid, the unchanged table when any of its records is invalid.
+    """
+    rid = _latest_ok_run(spark, folder) if run_id is None else run_id
+    table = loads.bootstrap(loads.raw_table(spark, new_run_dir(spark, "ingest")),
+                            _raw(spark, folder))
+    try:
+        loads.ingest_pull(table, _feed(spark, folder), _runs(spark, folder), rid)
+    except loads.PullRejected:
+        pass
+    return loads.current_raw(table)
+
+
+def replay_pull_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every archived ok pull in arrival order onto the raw table."""
+    table = loads.bootstrap(loads.raw_table(spark, new_run_dir(spark, "replay")),
+                            _raw(spark, folder))
+    loads.replay_pulls(table, _feed(spark, folder), _runs(spark, folder))
+    return loads.current_raw(table)
+
+
+def idempotency_audit(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """Load a pull twice (default: the newest ok pull) and compare snapshots."""
+    rid = _latest_ok_run(spark, folder) if run_id is None else run_id
+    result = refresh.idempotency_audit(spark, _raw(spark, folder), _feed(spark, folder),
+                                       _runs(spark, folder), new_run_dir(spark, "audit"), rid)
+    return spark.createDataFrame(
+        [(result.rows_before, result.rows_after, result.only_before, result.only_after,
+          result.passed)],
+        "rows_before bigint, rows_after bigint, only_before bigint, only_after bigint, "
+        "passed boolean",
+    )
+
+
+def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and publish the marts; returns the published hourly mart."""
+    published = publish.publish_marts(spark, _raw(spark, folder), tables.fuel_factors(spark, folder),
+                                      new_run_dir(spark, "publish"))
+    return published.read("hourly_intensity")
+
+
+def refresh_touched_dates(spark: SparkSession, folder: str, run_id: int | None = None
+                          ) -> DataFrame:
+    """Load a pull (default: the newest ok pull), then rebuild its days' hourly mart."""
+    rid = _latest_ok_run(spark, folder) if run_id is None else run_id
+    return refresh.refresh_touched_dates(
+        spark, _raw(spark, folder), _feed(spark, folder), _runs(spark, folder),
+        _factors(spark, folder), new_run_dir(spark, "refresh"), rid,
+    )
+
+
+def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay all archived pulls, then check and publish; returns the hourly mart."""
+    _, published = refresh.end_to_end_refresh(
+        spark, _raw(spark, folder), _feed(spark, folder), _runs(spark, folder),
+        tables.fuel_factors(spark, folder), new_run_dir(spark, "refresh"),
+    )
+    return published.read("hourly_intensity")
