@@ -21,6 +21,7 @@ from gridlens.plans import loads, publish, refresh
 from gridlens.session import new_run_dir, use_utc
 from gridlens.sources import archive, landing, tables
 from gridlens.sources import factors as fx
+from gridlens.streaming import refresh as stream
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -533,3 +534,39 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
         tables.fuel_factors(spark, folder), new_run_dir(spark, "refresh"),
     )
     return published.read("hourly_intensity")
+
+
+# --- streaming --------------------------------------------------------------
+
+def _run_landing_stream(spark: SparkSession, folder: str) -> tuple:
+    """Stream the folder's landed pages through the refresh into a fresh state."""
+    state = stream.StreamState(spark, new_run_dir(spark, "stream"))
+    factors = _factors(spark, folder)
+    source = stream.read_landing_stream(spark, folder, file_glob="landing_pages.parquet")
+    stream.run_stream(spark, state, source, lambda: _runs(spark, folder), factors,
+                      _raw(spark, folder))
+    return state, factors
+
+
+def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after streaming every landed page into it."""
+    state, _ = _run_landing_stream(spark, folder)
+    return stream.stream_raw(state)
+
+
+def stream_hourly_intensity(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly mart kept current by the landed-page stream."""
+    state, factors = _run_landing_stream(spark, folder)
+    return stream.stream_mart(state, "hourly_intensity", factors)
+
+
+def stream_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed records the stream set aside, with their reason."""
+    state, _ = _run_landing_stream(spark, folder)
+    return stream.stream_invalid_records(state)
+
+
+def stream_pull_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pull, what the stream saw: pages, bad pages, records, invalid, claimed total."""
+    state, _ = _run_landing_stream(spark, folder)
+    return stream.stream_pull_monitor(state)

@@ -38,17 +38,19 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``parse_ok``, ``claimed_total`` and the parsed ``records`` array.
 
-    ``parse_ok`` is true when the body is valid JSON whose ``response.data``
-    is an array; ``records`` is null otherwise.
+    ``json_ok`` is true when the body is valid JSON; ``parse_ok`` when, in
+    addition, its ``response.data`` is an array; ``records`` is null otherwise.
     """
     quoted = F.regexp_replace(F.col("body"), _BARE_NUMBER, '$1"$2"$3')
     parsed = F.from_json(
         quoted, schemas.API_PAGE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     )
     with_json = pages.withColumn("_j", parsed)
-    ok = F.col("_j._corrupt_record").isNull() & F.col("_j.response.data").isNotNull()
+    json_ok = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
+    ok = json_ok & F.col("_j.response.data").isNotNull()
     return with_json.select(
         *[c for c in pages.columns if c != "body"],
+        json_ok.alias("json_ok"),
         ok.alias("parse_ok"),
         F.when(F.col("_j._corrupt_record").isNull(), whole_number(F.col("_j.response.total")))
         .alias("claimed_total"),
