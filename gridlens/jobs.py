@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators import approx, feed, history, marts, quality, series, slices, trends, upsert
+from gridlens.operators import analytics, approx, feed, history, marts, quality, series, slices, trends, upsert
 from gridlens.operators import emissions as em
 from gridlens.operators.staging import stage_generation as _stage
 from gridlens.plans import loads, publish, refresh
@@ -570,3 +570,20 @@ def stream_pull_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Per pull, what the stream saw: pages, bad pages, records, invalid, claimed total."""
     state, _ = _run_landing_stream(spark, folder)
     return stream.stream_pull_monitor(state)
+
+
+# --- analytics ---------------------------------------------------------------
+
+def forecast_hourly_intensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day hourly intensity forecast per operator."""
+    return analytics.forecast_hourly_intensity(_emissions(spark, folder))
+
+
+def anomalous_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that break their series' trailing pattern."""
+    return analytics.anomalous_readings(_raw(spark, folder))
+
+
+def marginal_intensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Marginal intensity per operator from hour-to-hour changes."""
+    return analytics.marginal_intensity(_emissions(spark, folder))
