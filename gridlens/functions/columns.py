@@ -49,25 +49,29 @@ def parse_value(text: Column) -> Column:
 
     Surrounding white space is ignored. Anything that is not a plain signed
     decimal numeral (NaN, words, dashes, exponents, two points) and any value
-    needing more than 13 integer digits gives null.
+    needing more than 13 integer digits gives null. The pattern admits only
+    plain numerals; the cast then trims the same ASCII white space the
+    pattern allows and rounds half away from zero.
     """
-    numeral = F.regexp_extract(text, NUMERAL_PATTERN, 1)
-    return F.when(text.rlike(NUMERAL_PATTERN), numeral.try_cast("decimal(15,2)"))
+    return F.when(text.rlike(NUMERAL_PATTERN), text.try_cast("decimal(15,2)"))
 
 
 def whole_number(text: Column) -> Column:
     """Text holding a whole number as bigint, else null."""
     digits = F.regexp_extract(text, WHOLE_NUMBER_PATTERN, 1)
-    return F.when(text.rlike(WHOLE_NUMBER_PATTERN), digits.try_cast("bigint"))
+    return F.when(digits != F.lit(""), digits.try_cast("bigint"))
 
 
-def rejection_reason(prefix: str = "") -> Column:
+def rejection_reason(prefix: str = "", period: Column | None = None,
+                     value: Column | None = None) -> Column:
     """Why a text record may not be loaded, or null when it may.
 
     The first failing rule wins: ``missing`` (a business field is null),
     ``bad_period``, ``bad_value``, then ``too_long`` (a text longer than its
     raw-table column allows, counted in Unicode characters, untrimmed).
-    ``prefix`` selects the text columns, e.g. ``"t."`` inside a struct.
+    ``prefix`` selects the text columns, e.g. ``"r."`` inside a struct;
+    ``period`` and ``value`` may pass already parsed columns so that the
+    text is parsed only once.
     """
     def c(name: str) -> Column:
         return F.col(f"{prefix}{name}")
@@ -82,10 +86,12 @@ def rejection_reason(prefix: str = "") -> Column:
     for name, limit in TEXT_LIMITS.items():
         term = F.char_length(c(name)) > limit
         too_long = term if too_long is None else (too_long | term)
+    typed_period = parse_period(c("period")) if period is None else period
+    typed_value = parse_value(c("value")) if value is None else value
     return (
         F.when(missing, F.lit("missing"))
-        .when(parse_period(c("period")).isNull(), F.lit("bad_period"))
-        .when(parse_value(c("value")).isNull(), F.lit("bad_value"))
+        .when(typed_period.isNull(), F.lit("bad_period"))
+        .when(typed_value.isNull(), F.lit("bad_value"))
         .when(too_long, F.lit("too_long"))
     )
 

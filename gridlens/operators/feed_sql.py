@@ -182,3 +182,7 @@ SELECT run_id, page_no, copies, parse_ok,
        CASE WHEN regexp_full_match(total_text, '\\s*[+-]?[0-9]+\\s*')
             THEN TRY_CAST(trim(total_text) AS BIGINT) END AS claimed_total
 FROM k"""
+
+ARCHIVE_PULL_RECORDS_SQL = """
+SELECT f.* FROM feed_records f
+WHERE f.run_id IN (SELECT run_id FROM pull_runs WHERE outcome = 'ok')"""

@@ -11,25 +11,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.operators.feed import (
-    ARRIVAL_ORDER, ok_pulls, pull_log, valid_readings, with_reason,
+    ARRIVAL_ORDER, ok_pulls, pull_log, typed_records, valid_readings,
 )
 from gridlens.operators.upsert import upsert_generation
 from gridlens.schemas import READING_KEY, REVISABLE_COLUMNS
 
 MICROS_PER_HOUR = 3_600_000_000.0
 
+# Text layout of a period as the service sends it (one text per UTC hour).
+PERIOD_TEXT = "yyyy-MM-dd'T'HH"
+
 
 def revision_history(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per key: pulls holding it, distinct values, first and last value, changes.
 
     ``changes`` counts records whose value differs from the key's previous
-    record; an identical page-edge repeat adds none.
+    record; an identical page-edge repeat adds none. One window over the
+    records in arrival order yields both the previous value and the pull
+    boundaries, and the per-key aggregate reuses the window's partitioning.
     """
     valid = valid_readings(feed, runs)
-    prev = F.lag("value").over(Window.partitionBy(*READING_KEY).orderBy(*ARRIVAL_ORDER))
+    w = Window.partitionBy(*READING_KEY).orderBy(*ARRIVAL_ORDER)
+    seq = valid.withColumns({
+        "_prev": F.lag("value").over(w), "_prev_run": F.lag("run_id").over(w),
+    })
     order = F.struct(*ARRIVAL_ORDER)
-    return valid.withColumn("_prev", prev).groupBy(*READING_KEY).agg(
-        F.count_distinct("run_id").alias("pulls"),
+    return seq.groupBy(*READING_KEY).agg(
+        F.count_if(F.col("_prev_run").isNull() | (F.col("_prev_run") != F.col("run_id")))
+        .alias("pulls"),
         F.count_distinct("value").alias("distinct_values"),
         F.min_by("value", order).alias("first_value"),
         F.max_by("value", order).alias("last_value"),
@@ -61,48 +70,51 @@ def run_change_summary(raw: DataFrame, feed: DataFrame, runs: DataFrame) -> Data
     """Per ``ok`` pull: records, invalid records, and keys inserted/updated/unchanged.
 
     Each key's winning record in a pull is compared with the table as it
-    stood before that pull: the key's winner in its previous pull, or the
-    raw row when no earlier pull held it.
+    stood before that pull: the key's winner in its latest earlier pull, or
+    the raw row when no earlier pull held it.
+
+    One pipeline, one scan of the archive: an aggregate per (pull, key text)
+    counts records and invalid ones and picks the pull's winning valid record
+    (combined map-side, so a key repeated many times in one pull collapses
+    early); one window per key text finds the previous winner; the raw table
+    joins on the same key text, so the window's partitioning is reused; and a
+    final aggregate tallies each pull.
     """
-    okp = ok_pulls(runs)
-    counts = (
-        with_reason(feed).groupBy("run_id").agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_if(F.col("reason").isNotNull()).alias("invalid"),
-        ).join(okp, "run_id", "inner")
+    key_text = ["period", "respondent", "fueltype"]
+    typed = typed_records(feed).join(ok_pulls(runs), "run_id", "inner")
+    valid = F.col("reason").isNull()
+    fields = F.struct(*[
+        F.col("_value").alias("value") if c == "value" else F.col(c).alias(c)
+        for c in REVISABLE_COLUMNS
+    ])
+    per_key = typed.groupBy("run_ts", "run_id", *key_text).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(~valid).alias("_bad"),
+        F.max_by(F.when(valid, fields), F.when(valid, F.struct("page_no", "row_no")))
+        .alias("cur"),
     )
-    valid = valid_readings(feed, runs)
-    fields = F.struct(*[F.col(c) for c in REVISABLE_COLUMNS])
-    per_run = valid.groupBy(*READING_KEY, "run_ts", "run_id").agg(
-        F.max_by(fields, F.struct("page_no", "row_no")).alias("cur")
+    w = (
+        Window.partitionBy(*key_text).orderBy("run_ts", "run_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    w = Window.partitionBy(*READING_KEY).orderBy("run_ts", "run_id")
-    per_run = per_run.withColumn("prev", F.lag("cur").over(w))
-    first_time = per_run.where(F.col("prev").isNull())
-    raw_side = raw.select(*READING_KEY, F.struct(*[F.col(c) for c in REVISABLE_COLUMNS]).alias("old"))
-    first_time = first_time.join(raw_side, READING_KEY, "left").select(
-        "run_id", "cur", F.col("old").alias("before")
+    seq = per_key.withColumn("prev", F.last("cur", ignorenulls=True).over(w))
+    raw_side = raw.select(
+        F.date_format("period", PERIOD_TEXT).alias("period"), "respondent", "fueltype",
+        F.struct(*[F.col(c) for c in REVISABLE_COLUMNS]).alias("old"),
     )
-    later = per_run.where(F.col("prev").isNotNull()).select(
-        "run_id", "cur", F.col("prev").alias("before")
+    compared = seq.join(raw_side, key_text, "left").withColumn(
+        "before", F.coalesce(F.col("prev"), F.col("old"))
     )
-    compared = first_time.unionByName(later)
     same = F.lit(True)
     for c in REVISABLE_COLUMNS:
         same = same & F.col(f"cur.{c}").eqNullSafe(F.col(f"before.{c}"))
-    status = (
-        F.when(F.col("before").isNull(), F.lit("inserted"))
-        .when(same, F.lit("unchanged")).otherwise(F.lit("updated"))
-    )
-    tallies = compared.withColumn("status", status).groupBy("run_id").agg(
-        F.count_if(F.col("status") == "inserted").alias("inserted"),
-        F.count_if(F.col("status") == "updated").alias("updated"),
-        F.count_if(F.col("status") == "unchanged").alias("unchanged"),
-    )
-    return counts.join(tallies, "run_id", "left").select(
-        "run_id", "run_ts", "records", "invalid",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("inserted", "updated", "unchanged")],
+    has_cur = F.col("cur").isNotNull()
+    return compared.groupBy("run_id", "run_ts").agg(
+        F.sum("_n").cast("bigint").alias("records"),
+        F.sum("_bad").cast("bigint").alias("invalid"),
+        F.count_if(has_cur & F.col("before").isNull()).alias("inserted"),
+        F.count_if(has_cur & F.col("before").isNotNull() & ~same).alias("updated"),
+        F.count_if(has_cur & F.col("before").isNotNull() & same).alias("unchanged"),
     )
 
 
