@@ -587,3 +587,19 @@ def anomalous_readings(spark: SparkSession, folder: str) -> DataFrame:
 def marginal_intensity(spark: SparkSession, folder: str) -> DataFrame:
     """Marginal intensity per operator from hour-to-hour changes."""
     return analytics.marginal_intensity(_emissions(spark, folder))
+
+
+def stream_fuel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly fuel-mix mart kept current by the landed-page stream."""
+    state, factors = _run_landing_stream(spark, folder)
+    return stream.stream_mart(state, "fuel_mix", factors)
+
+
+def invalid_reasons_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived records set aside per pull and rejection reason."""
+    return feed.invalid_reasons_by_run(_feed(spark, folder), _runs(spark, folder))
+
+
+def imputation_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per operator and day, the generation and CO2 that rest on the default factor."""
+    return quality.imputation_exposure(_emissions(spark, folder))

@@ -138,3 +138,11 @@ def duplicate_keys_in_run(feed: DataFrame) -> DataFrame:
         none_null_equal = (F.col(f"_nulls_{c}") == 0) & (F.col(f"_min_{c}") == F.col(f"_max_{c}"))
         same = same & (all_null | none_null_equal)
     return grouped.select("run_id", *READING_KEY, "copies", same.alias("identical"))
+
+
+def invalid_reasons_by_run(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per pull and rejection reason: records set aside, with the pull's run_ts."""
+    bad = with_reason(feed).where(F.col("reason").isNotNull())
+    counts = bad.groupBy("run_id", "reason").agg(F.count(F.lit(1)).alias("records"))
+    log = pull_log(runs).select("run_id", "run_ts")
+    return counts.join(log, "run_id", "left").select("run_id", "run_ts", "reason", "records")

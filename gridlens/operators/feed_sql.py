@@ -186,3 +186,7 @@ FROM k"""
 ARCHIVE_PULL_RECORDS_SQL = """
 SELECT f.* FROM feed_records f
 WHERE f.run_id IN (SELECT run_id FROM pull_runs WHERE outcome = 'ok')"""
+
+INVALID_REASONS_BY_RUN_SQL = f"""WITH {TYPED_CTE}
+SELECT t.run_id, r.run_ts, t.reason, COUNT(*) AS records
+FROM typed t LEFT JOIN runs r USING (run_id) WHERE t.reason IS NOT NULL GROUP BY ALL"""

@@ -204,3 +204,27 @@ def fuel_catalog(raw: DataFrame, factors: FactorTable) -> DataFrame:
         "fueltype", "type_name", "respondents", "rows", "first_period", "last_period",
         F.coalesce(F.col("has_factor"), F.lit(False)).alias("has_factor"),
     )
+
+
+def imputation_exposure(emissions: DataFrame) -> DataFrame:
+    """Per operator and UTC day: how much generation and CO2 rest on the default factor.
+
+    ``imputed_share`` is the imputed generation over all generation (null
+    when the day's generation is 0), so a reader can tell which intensities
+    lean on guessed factors.
+    """
+    flag = F.col("is_emissions_factor_imputed")
+    agg = emissions.groupBy("respondent", F.to_date("period_utc").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(flag).alias("imputed_rows"),
+        F.sum("generation_mw").alias("generation_mw"),
+        F.coalesce(F.sum(F.when(flag, F.col("generation_mw"))), F.lit(0).cast("decimal(25,2)"))
+        .alias("imputed_generation_mw"),
+        F.coalesce(F.sum(F.when(flag, F.col("co2_grams"))), F.lit(0).cast("decimal(38,6)"))
+        .alias("imputed_co2_grams"),
+    )
+    return agg.withColumn(
+        "imputed_share",
+        F.when(F.col("generation_mw") != 0,
+               F.col("imputed_generation_mw").cast("double") / F.col("generation_mw").cast("double")),
+    )

@@ -166,3 +166,19 @@ g AS (
 SELECT respondent, fueltype, MIN(period) AS island_start, MAX(period) AS island_end,
        COUNT(*) AS hours
 FROM g GROUP BY respondent, fueltype, grp"""
+
+IMPUTATION_EXPOSURE_SQL = f"""WITH {EMISSIONS_CTE},
+d AS (
+    SELECT respondent, CAST(period_utc AS DATE) AS day, COUNT(*) AS rows,
+           COUNT(*) FILTER (WHERE is_emissions_factor_imputed) AS imputed_rows,
+           SUM(generation_mw) AS generation_mw,
+           COALESCE(SUM(generation_mw) FILTER (WHERE is_emissions_factor_imputed), 0)
+               AS imputed_generation_mw,
+           COALESCE(SUM(co2_grams) FILTER (WHERE is_emissions_factor_imputed), 0)
+               AS imputed_co2_grams
+    FROM emissions GROUP BY ALL
+)
+SELECT *, CASE WHEN generation_mw <> 0
+               THEN CAST(imputed_generation_mw AS DOUBLE) / CAST(generation_mw AS DOUBLE) END
+          AS imputed_share
+FROM d"""

@@ -50,6 +50,8 @@ CASES = [
     ("cleanest_hours", tq.CLEANEST_HOURS_SQL),
     ("cleanest_window", tq.CLEANEST_WINDOW_SQL),
     ("respondent_daily_ranking", tq.RESPONDENT_DAILY_RANKING_SQL),
+    ("invalid_reasons_by_run", fq.INVALID_REASONS_BY_RUN_SQL),
+    ("imputation_exposure", qq.IMPUTATION_EXPOSURE_SQL),
 ]
 
 
