@@ -167,12 +167,12 @@ def fuel_share_by_day(emissions: DataFrame) -> DataFrame:
     """Daily fuel mix per operator: each fuel name's share of the day.
 
     Shares divide by the day's totals over all fuels; null when a total is 0.
+    The day-grain sums shrink the readings about 24-fold map-side, so the
+    aggregate shuffles first and the (small) operator-day window second.
     """
     day = F.to_date("period_utc").alias("day")
-    by_fuel = (
-        emissions.repartition("respondent", day)
-        .groupBy("respondent", day, "fuel_type_name")
-        .agg(F.sum("generation_mw").alias("generation_mw"), F.sum("co2_grams").alias("co2_grams"))
+    by_fuel = emissions.groupBy("respondent", day, "fuel_type_name").agg(
+        F.sum("generation_mw").alias("generation_mw"), F.sum("co2_grams").alias("co2_grams")
     )
     return _fuel_shares(by_fuel, ["respondent", "day"]).select(
         "respondent", "day", "fuel_type_name", "generation_mw", "co2_grams",

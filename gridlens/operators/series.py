@@ -18,22 +18,30 @@ SERIES = ["respondent", "fueltype"]
 def _series_hours(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("period").isNotNull()).select(
         *SERIES, "period", epoch_hours(F.col("period")).alias("_h")
-    ).dropDuplicates([*SERIES, "_h"])
+    )
 
 
 def fuel_series_islands(raw: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive reported hours per series (gaps and islands)."""
+    """Maximal runs of consecutive reported hours per series (gaps and islands).
+
+    ``hour - dense_rank(hour)`` is constant along a run of consecutive hours
+    and tolerates a repeated hour, so no de-duplicating shuffle is needed;
+    the island aggregate reuses the window's partitioning.
+    """
     hours = _series_hours(raw)
-    rn = F.row_number().over(Window.partitionBy(*SERIES).orderBy("_h"))
-    return hours.withColumn("_grp", F.col("_h") - rn).groupBy(*SERIES, "_grp").agg(
+    rank = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy("_h"))
+    return hours.withColumn("_grp", F.col("_h") - rank).groupBy(*SERIES, "_grp").agg(
         F.min("period").alias("island_start"),
         F.max("period").alias("island_end"),
-        F.count(F.lit(1)).alias("hours"),
+        (F.max("_h") - F.min("_h") + 1).cast("bigint").alias("hours"),
     ).drop("_grp")
 
 
 def coverage_gaps(raw: DataFrame) -> DataFrame:
-    """Maximal runs of missing hours strictly inside each series' span."""
+    """Maximal runs of missing hours strictly inside each series' span.
+
+    A repeated hour has itself as its next hour, which is no gap.
+    """
     hours = _series_hours(raw)
     w = Window.partitionBy(*SERIES).orderBy("_h")
     with_next = hours.withColumn("_next_h", F.lead("_h").over(w)).withColumn(
