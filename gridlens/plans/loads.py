@@ -121,10 +121,14 @@ def ingest_pull(table: DateVersionedTable, feed: DataFrame, runs: DataFrame, run
         .withColumn("run_ts", F.lit(info["run_ts"].isoformat(sep=" ")).cast("timestamp_ntz"))
         .select(*fd.ARRIVAL_ORDER, *BUSINESS_COLUMNS)
     )
-    days = table.days_in(readings)
-    if days:
-        merged = merge_state(table.read(days), readings, table.max_id())
-        report.version = table.commit(merged, days, label=f"pull {run_id}", run_id=run_id)
+    readings = readings.persist()
+    try:
+        days = table.days_in(readings)
+        if days:
+            merged = merge_state(table.read(days), readings, table.max_id())
+            report.version = table.commit(merged, days, label=f"pull {run_id}", run_id=run_id)
+    finally:
+        readings.unpersist()
     report.committed = True
     return report
 

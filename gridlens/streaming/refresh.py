@@ -139,12 +139,16 @@ def apply_batch(state: StreamState, pages: DataFrame, batch_id: int, runs: DataF
         state.quarantine_dir
     )
     table = state.raw
-    days = table.days_in(valid)
-    if not days:
-        return
-    if batch_id not in table.applied_runs():
-        merged = merge_state(table.read(days), valid, table.max_id())
-        table.commit(merged, days, label=f"stream batch {batch_id}", run_id=batch_id)
+    valid = valid.persist()
+    try:
+        days = table.days_in(valid)
+        if not days:
+            return
+        if batch_id not in table.applied_runs():
+            merged = merge_state(table.read(days), valid, table.max_id())
+            table.commit(merged, days, label=f"stream batch {batch_id}", run_id=batch_id)
+    finally:
+        valid.unpersist()
     for name, df in _marts_for(loads.current_raw(table, days), factors).items():
         state.mart(name, df).commit(df, days, label=f"stream batch {batch_id}",
                                     run_id=batch_id)
