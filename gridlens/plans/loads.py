@@ -61,7 +61,10 @@ class ReplayReport:
 
 
 def raw_table(spark: SparkSession, root: str) -> DateVersionedTable:
-    """The stored raw table under ``root`` (state columns included)."""
+    """The stored raw table under ``root`` (state columns included).
+
+    Use one object per writer: it caches the commit log it extends.
+    """
     return DateVersionedTable(spark, f"{root.rstrip('/')}/generation_raw", RAW_STATE_SCHEMA,
                               "period")
 
@@ -99,36 +102,38 @@ def ingest_pull(table: DateVersionedTable, feed: DataFrame, runs: DataFrame, run
     and the valid ones are loaded; each such write lands in its own folder
     under ``quarantine_dir/run_id=<id>/`` (readers drop repeated records). The last record of a key in the pull
     wins; a new key gets the pull's run_ts as created_at.
+
+    One aggregate over the pull yields its row count, its invalid count and
+    the days its valid records touch (at most the days of its window), so
+    the load knows what to validate and what to rewrite before any write.
     """
     info = _pull_info(runs, run_id)
     pull = feed.where(F.col("run_id") == F.lit(run_id))
-    checked = fd.with_reason(pull)
-    stats = checked.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason").isNotNull()).alias("invalid")
+    typed = fd.typed_records(pull)
+    valid = F.col("reason").isNull()
+    stats = typed.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~valid).alias("invalid"),
+        F.collect_set(F.when(valid, F.to_date("_period"))).alias("days"),
     ).first()
     report = LoadReport(run_id, int(stats["rows"]), int(stats["invalid"]),
                         info["window_start"], info["window_end"], committed=False)
     if report.invalid and on_invalid == "fail":
         raise PullRejected(run_id, report.invalid)
+    run_ts = F.lit(info["run_ts"].isoformat(sep=" ")).cast("timestamp_ntz")
     if report.invalid and quarantine_dir is not None:
-        bad = checked.where(F.col("reason").isNotNull()).drop("run_id").withColumn(
-            "run_ts", F.lit(info["run_ts"].isoformat(sep=" ")).cast("timestamp_ntz")
+        bad = fd.with_reason(pull).where(F.col("reason").isNotNull()).drop("run_id")
+        bad.withColumn("run_ts", run_ts).write.parquet(
+            f"{quarantine_dir.rstrip('/')}/run_id={run_id}/write={uuid.uuid4().hex}"
         )
-        bad.write.parquet(f"{quarantine_dir.rstrip('/')}/run_id={run_id}/write={uuid.uuid4().hex}")
     readings = (
-        checked.where(F.col("reason").isNull()).drop("reason")
-        .transform(fd.normalize_feed_records)
-        .withColumn("run_ts", F.lit(info["run_ts"].isoformat(sep=" ")).cast("timestamp_ntz"))
+        fd.typed_valid(typed).withColumn("run_ts", run_ts)
         .select(*fd.ARRIVAL_ORDER, *BUSINESS_COLUMNS)
     )
-    readings = readings.persist()
-    try:
-        days = table.days_in(readings)
-        if days:
-            merged = merge_state(table.read(days), readings, table.max_id())
-            report.version = table.commit(merged, days, label=f"pull {run_id}", run_id=run_id)
-    finally:
-        readings.unpersist()
+    days = sorted(stats["days"])
+    if days:
+        merged = merge_state(table.read(days), readings, table.max_id())
+        report.version = table.commit(merged, days, label=f"pull {run_id}", run_id=run_id)
     report.committed = True
     return report
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,18 +41,25 @@ class DateVersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.day_of = day_of
+        self._log: list | None = None
 
     # -- log ---------------------------------------------------------------
     def commits(self) -> list:
-        """Committed versions, oldest first (a small log: one row per commit)."""
-        try:
-            log = (
-                self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True)
-                .json(f"{self.root}/_commits")
-            )
-            return sorted(log.collect(), key=lambda r: r["version"])
-        except AnalysisException:
-            return []
+        """Committed versions, oldest first (a small log: one row per commit).
+
+        The log is read once per table object and extended by its own
+        commits; there is one writer per table.
+        """
+        if self._log is None:
+            try:
+                log = (
+                    self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True)
+                    .json(f"{self.root}/_commits")
+                )
+                self._log = sorted(log.collect(), key=lambda r: r["version"])
+            except AnalysisException:
+                self._log = []
+        return list(self._log)
 
     def applied_runs(self) -> set[int]:
         return {c["run_id"] for c in self.commits() if c["run_id"] is not None}
@@ -96,9 +103,10 @@ class DateVersionedTable:
     def commit(self, df: DataFrame, dates: list, label: str, run_id: int | None = None) -> int:
         """Write ``df`` (rows of exactly ``dates``) as a new version, then commit it.
 
-        The rows of each listed day replace that day as a whole. The commit
-        record is written last; if anything fails before it, readers keep
-        seeing the previous version.
+        The rows of each listed day replace that day as a whole. The largest
+        id written is observed during the write itself (no second pass). The
+        commit record is written last; if anything fails before it, readers
+        keep seeing the previous version.
         """
         previous = self.commits()
         version = (previous[-1]["version"] + 1) if previous else 1
@@ -107,13 +115,19 @@ class DateVersionedTable:
         out = df.select(*self.schema.fieldNames()).withColumn(
             "period_date", F.to_date(self.day_of)
         )
-        out.write.partitionBy("period_date").parquet(target)
+        # Rebalance on the day so adaptive execution writes each day in as few
+        # files as its size needs (splitting only a large day), instead of
+        # one small file per day from every shuffle partition.
+        has_id = "id" in self.schema.fieldNames()
+        seen = Observation(f"commit-{folder}")
+        if has_id:
+            out = out.observe(seen, F.max("id").alias("max_id"))
+        out.hint("rebalance", "period_date").write.partitionBy("period_date").parquet(target)
         max_id = None
-        if "id" in self.schema.fieldNames():
-            written = self.spark.read.parquet(target).agg(F.max("id")).first()[0]
-            max_id = max(int(written or 0), self.max_id())
-        record = self.spark.createDataFrame(
-            [(version, folder, list(dates), max_id, label, run_id)], COMMIT_SCHEMA
-        )
+        if has_id:
+            max_id = max(int(seen.get.get("max_id") or 0), self.max_id())
+        row = (version, folder, list(dates), max_id, label, run_id)
+        record = self.spark.createDataFrame([row], COMMIT_SCHEMA)
         record.coalesce(1).write.json(f"{self.root}/_commits/{folder}")
+        self._log = previous + record.collect()
         return version

@@ -45,3 +45,20 @@ def pull_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_typed(spark, table_path(folder, "landing_pages"), schemas.LANDING_PAGES)
+
+
+def generation_raw_from_catalog(spark: SparkSession, table: str) -> DataFrame:
+    """The raw table from a catalog table name, typed like the Parquet reader."""
+    return _typed(spark.read.table(table), schemas.GENERATION_RAW)
+
+
+def generation_raw_from_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
+                             lower_id: int, upper_id: int, partitions: int) -> DataFrame:
+    """The raw table from an existing database, read in ``partitions`` id ranges.
+
+    Each task reads one range of the surrogate id, so the read is parallel
+    instead of one connection streaming the whole table.
+    """
+    df = spark.read.jdbc(url, table, column="id", lowerBound=lower_id, upperBound=upper_id,
+                         numPartitions=partitions, properties=properties)
+    return _typed(df, schemas.GENERATION_RAW)
