@@ -26,24 +26,39 @@ def revision_history(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per key: pulls holding it, distinct values, first and last value, changes.
 
     ``changes`` counts records whose value differs from the key's previous
-    record; an identical page-edge repeat adds none. One window over the
-    records in arrival order yields both the previous value and the pull
-    boundaries, and the per-key aggregate reuses the window's partitioning.
+    record; an identical page-edge repeat adds none.
+
+    Records are first summarised per (key, pull, page), a group no larger
+    than a page: its first and last value, the changes inside it, and its
+    distinct values. The per-key window then runs over these summaries,
+    a few per pull, so even a key repeated many times within one pull never
+    puts all of its records into one task.
     """
     valid = valid_readings(feed, runs)
-    w = Window.partitionBy(*READING_KEY).orderBy(*ARRIVAL_ORDER)
-    seq = valid.withColumns({
-        "_prev": F.lag("value").over(w), "_prev_run": F.lag("run_id").over(w),
+    page = [*READING_KEY, "run_ts", "run_id", "page_no"]
+    in_page = Window.partitionBy(*page).orderBy("row_no")
+    summaries = valid.withColumn("_prev", F.lag("value").over(in_page)).groupBy(*page).agg(
+        F.min_by("value", F.col("row_no")).alias("_first"),
+        F.max_by("value", F.col("row_no")).alias("_last"),
+        F.count_if(F.col("_prev").isNotNull() & (F.col("value") != F.col("_prev")))
+        .alias("_inside"),
+        F.collect_set("value").alias("_values"),
+    )
+    across = Window.partitionBy(*READING_KEY).orderBy("run_ts", "run_id", "page_no")
+    seq = summaries.withColumns({
+        "_prev_last": F.lag("_last").over(across), "_prev_run": F.lag("run_id").over(across),
     })
-    order = F.struct(*ARRIVAL_ORDER)
+    order = F.struct("run_ts", "run_id", "page_no")
     return seq.groupBy(*READING_KEY).agg(
         F.count_if(F.col("_prev_run").isNull() | (F.col("_prev_run") != F.col("run_id")))
         .alias("pulls"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.min_by("value", order).alias("first_value"),
-        F.max_by("value", order).alias("last_value"),
-        F.count_if(F.col("_prev").isNotNull() & (F.col("value") != F.col("_prev")))
-        .alias("changes"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_values")))).cast("bigint")
+        .alias("distinct_values"),
+        F.min_by("_first", order).alias("first_value"),
+        F.max_by("_last", order).alias("last_value"),
+        (F.sum("_inside") + F.count_if(
+            F.col("_prev_last").isNotNull() & (F.col("_first") != F.col("_prev_last"))
+        )).cast("bigint").alias("changes"),
     )
 
 
