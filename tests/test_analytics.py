@@ -108,3 +108,30 @@ def test_marginal_matches_brute_force(spark, small):
         if len(dc) >= 2 and dg.var() > 0:
             slope = np.polyfit(dg, dc, 1)[0]
             assert got.loc[r, "marginal_intensity"] == pytest.approx(slope / 1000.0, rel=1e-6)
+
+
+def test_fuel_mix_pivot_matches_brute_force(spark, small):
+    got = jobs.fuel_mix_pivot(spark, small).toPandas()
+    e = jobs.row_emissions(spark, small).toPandas()
+    e["gen"] = e["generation_mw"].astype(float)
+    fuels = sorted(tables.fuel_factors(spark, small).toPandas().fuel_type_name)
+    cols = {f: "gen_" + "".join(ch if ch.isalnum() else "_" for ch in f.lower()) for f in fuels}
+    want = e.pivot_table(index=["period_utc", "respondent"], columns="fuel_type_name",
+                         values="gen", aggfunc="sum")
+    totals = e.groupby(["period_utc", "respondent"]).gen.sum()
+    assert len(got) == len(totals)
+    for _, row in got.iterrows():
+        k = (row.period_utc, row.respondent)
+        listed = 0.0
+        for f, c in cols.items():
+            exp = want.loc[k, f] if f in want.columns else float("nan")
+            val = row[c]
+            if pd.isna(exp):
+                assert val is None or pd.isna(val)
+            else:
+                assert float(val) == pytest.approx(exp)
+                listed += float(val)
+        unlisted = 0.0 if row.gen_unlisted is None or pd.isna(row.gen_unlisted) else float(
+            row.gen_unlisted)
+        assert listed + unlisted == pytest.approx(float(row.total_generation_mw))
+        assert float(row.total_generation_mw) == pytest.approx(totals.loc[k])
