@@ -145,14 +145,40 @@ def archived_ok_pulls(feed: DataFrame, runs: DataFrame) -> list[int]:
     return [r["run_id"] for r in okp.orderBy("run_ts", "run_id").collect()]
 
 
+def ingest_pulls(table: DateVersionedTable, feed: DataFrame, runs: DataFrame,
+                 run_ids: list[int]) -> LoadReport:
+    """Upsert several valid pulls in one commit (the merge is order-aware, so the
+    result equals applying them one by one in arrival order)."""
+    group = feed.join(fd.ok_pulls(runs).where(F.col("run_id").isin(run_ids)), "run_id", "inner")
+    typed = fd.typed_records(group)
+    stats = typed.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason").isNotNull()).alias("invalid"),
+        F.collect_set(F.when(F.col("reason").isNull(), F.to_date("_period"))).alias("days"),
+    ).first()
+    if stats["invalid"]:
+        raise PullRejected(run_ids[0], int(stats["invalid"]))
+    readings = fd.typed_valid(typed).join(
+        fd.ok_pulls(runs).where(F.col("run_id").isin(run_ids)), "run_id", "inner"
+    ).select(*fd.ARRIVAL_ORDER, *BUSINESS_COLUMNS)
+    report = LoadReport(run_ids[-1], int(stats["rows"]), 0, None, None, committed=False)
+    days = sorted(stats["days"])
+    if days:
+        merged = merge_state(table.read(days), readings, table.max_id())
+        report.version = table.commit(merged, days, label=f"pulls {run_ids}", run_ids=run_ids)
+    report.committed = True
+    return report
+
+
 def replay_pulls(table: DateVersionedTable, feed: DataFrame, runs: DataFrame,
-                 stop_after: int | None = None) -> ReplayReport:
+                 stop_after: int | None = None, pulls_per_commit: int = 1) -> ReplayReport:
     """Apply every archived ``ok`` pull in arrival order, one commit per pull.
 
     A pull with any invalid record is rejected whole and changes nothing.
     Pulls already recorded in the commit log are skipped, so a replay that
     stopped (``stop_after`` pulls simulates that) resumes where it left off.
     Invalid counts of all pulls come from one aggregate over the archive.
+    ``pulls_per_commit`` above 1 groups consecutive valid pulls into one
+    commit, which cuts per-commit work on long archives with the same result.
     """
     report = ReplayReport()
     applied = table.applied_runs()
@@ -163,6 +189,15 @@ def replay_pulls(table: DateVersionedTable, feed: DataFrame, runs: DataFrame,
         ).where(F.col("invalid") > 0).collect()
     }
     done = 0
+    pending: list[int] = []
+
+    def flush() -> None:
+        if len(pending) == 1:
+            report.applied.append(ingest_pull(table, feed, runs, pending[0]))
+        elif pending:
+            report.applied.append(ingest_pulls(table, feed, runs, list(pending)))
+        pending.clear()
+
     for run_id in archived_ok_pulls(feed, runs):
         if stop_after is not None and done >= stop_after:
             break
@@ -174,6 +209,9 @@ def replay_pulls(table: DateVersionedTable, feed: DataFrame, runs: DataFrame,
             report.rejected.append(LoadReport(run_id, -1, int(invalid[run_id]),
                                               info["window_start"], info["window_end"], False))
             continue
-        report.applied.append(ingest_pull(table, feed, runs, run_id))
+        pending.append(run_id)
         done += 1
+        if len(pending) >= pulls_per_commit:
+            flush()
+    flush()
     return report

@@ -27,6 +27,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("max_id", T.LongType()),
     T.StructField("label", T.StringType()),
     T.StructField("run_id", T.LongType()),
+    T.StructField("run_ids", T.ArrayType(T.LongType())),
 ])
 
 
@@ -62,7 +63,13 @@ class DateVersionedTable:
         return list(self._log)
 
     def applied_runs(self) -> set[int]:
-        return {c["run_id"] for c in self.commits() if c["run_id"] is not None}
+        """Every run recorded by a commit, singly or as part of a group."""
+        out = set()
+        for c in self.commits():
+            if c["run_id"] is not None:
+                out.add(c["run_id"])
+            out.update(c["run_ids"] or [])
+        return out
 
     def max_id(self) -> int:
         ids = [c["max_id"] for c in self.commits() if c["max_id"] is not None]
@@ -100,7 +107,8 @@ class DateVersionedTable:
         rows = df.select(F.to_date(self.day_of).alias("d")).distinct().collect()
         return sorted(r["d"] for r in rows if r["d"] is not None)
 
-    def commit(self, df: DataFrame, dates: list, label: str, run_id: int | None = None) -> int:
+    def commit(self, df: DataFrame, dates: list, label: str, run_id: int | None = None,
+               run_ids: list[int] | None = None) -> int:
         """Write ``df`` (rows of exactly ``dates``) as a new version, then commit it.
 
         The rows of each listed day replace that day as a whole. The largest
@@ -126,7 +134,7 @@ class DateVersionedTable:
         max_id = None
         if has_id:
             max_id = max(int(seen.get.get("max_id") or 0), self.max_id())
-        row = (version, folder, list(dates), max_id, label, run_id)
+        row = (version, folder, list(dates), max_id, label, run_id, run_ids)
         record = self.spark.createDataFrame([row], COMMIT_SCHEMA)
         record.coalesce(1).write.json(f"{self.root}/_commits/{folder}")
         self._log = previous + record.collect()

@@ -156,3 +156,16 @@ def test_publish_and_end_to_end(spark, small):
     want = marts.hourly_intensity(row_emissions(stage_generation(replayed), factors))
     got = published.read("hourly_intensity")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_grouped_replay_equals_one_pull_per_commit(spark, medium):
+    raw, feed, runs = _inputs(spark, medium)
+    one = loads.bootstrap(loads.raw_table(spark, new_run_dir(spark, "t-one")), raw)
+    loads.replay_pulls(one, feed, runs)
+    grouped = loads.bootstrap(loads.raw_table(spark, new_run_dir(spark, "t-grouped")), raw)
+    loads.replay_pulls(grouped, feed, runs, pulls_per_commit=3)
+    a = loads.current_raw(one).select(*NO_ID)
+    b = loads.current_raw(grouped).select(*NO_ID)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert loads.replay_pulls(grouped, feed, runs).applied == []
+    assert any(c["run_ids"] and len(c["run_ids"]) > 1 for c in grouped.commits())
