@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.common import stored, words
 
-WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
 # Frequent words of running text, by language.
 COMMON_WORDS = {
@@ -27,10 +26,21 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
-    """Words covered by runs of ``window`` words that the text holds at least twice."""
-    starts = F.sequence(F.lit(1), F.size(tokens) - (window - 1))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i, window)))
+def _run_hashes(tokens: Column, doublings: int) -> Column:
+    """A hash of the ``2 ** doublings`` words from each place on; fewer at the end."""
+    if doublings == 0:
+        return F.transform(tokens, lambda word: F.xxhash64(word))
+    step = 2 ** (doublings - 1)
+    pairs = _with(_run_hashes(tokens, doublings - 1), lambda runs: F.transform(
+        runs, lambda run, i: F.xxhash64(run, F.get(runs, i + step))
+    ))
+    return pairs
+
+
+def repeated_words(tokens: Column, doublings: int = 3) -> Column:
+    """Words covered by runs of ``2 ** doublings`` words that the text holds at least twice."""
+    window = 2**doublings
+    hashes = F.slice(_run_hashes(tokens, doublings), 1, F.greatest(F.size(tokens) - (window - 1), F.lit(0)))
 
     def covered(runs: Column) -> Column:
         pairs = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -55,7 +65,10 @@ def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ).withColumn("tokens", words(F.col("body")))
     without = lambda pattern: F.length("body") - F.length(F.regexp_replace("body", pattern, ""))
     lines = F.filter(F.split("body", "\n"), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
-    common = F.filter("tokens", lambda w: w.isin(COMMON))
+    # Each common word between blanks of its own, so that taking one out leaves the others.
+    found = F.array_join(F.filter("tokens", lambda w: w.isin(COMMON)), "  ")
+    rows = rows.withColumn("found", F.concat(F.lit(" "), found, F.lit(" ")))
+    count = lambda w: (F.length("found") - F.length(F.replace("found", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)
     rows = rows.select(
         "id", "lang", F.length("body").alias("n_chars"), F.size("tokens").cast("long").alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
@@ -63,7 +76,7 @@ def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("tokens")).alias("n_repeat_words"),
         F.array(*[without(c) for c in CLASSES]).alias("classes"),
-        _with(common, lambda found: F.array(*[F.size(found) - F.size(F.array_remove(found, w)) for w in COMMON])).alias("common"),
+        F.array(*[count(w).cast("int") for w in COMMON]).alias("common"),
     )
     blanks = F.col("n_chars") - F.col("word_chars").cast("int")
     named = F.aggregate("classes", blanks, lambda a, b: a + b)
