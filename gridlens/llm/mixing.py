@@ -105,7 +105,7 @@ def mix_sources(
     beyond = served.filter(F.col("total") > sum(goal)).agg(F.min("turn").alias("turn")).first()["turn"]
 
     def taken(copy: int) -> Column:
-        before = F.lit(True) if beyond is None else turn(copy) < F.struct(*map(F.lit, beyond))
+        before = F.lit(True) if beyond is None else turn(copy) < F.struct(*map(F.lit, beyond)).cast(served.schema["turn"].dataType)
         return F.when((F.col("size") > 0) & before, 1).otherwise(0)
 
     copies = sum((taken(c) for c in range(repeats)), F.lit(0)).cast("int")

@@ -59,31 +59,33 @@ def repeated_words(tokens: Column, doublings: int = 3) -> Column:
 
 
 def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Counts that the rules need, and histograms of character classes and common words."""
+    """Counts that the rules need, and histograms of character classes and common words.
+
+    The latter counts the common words of each language and all others; a word that two
+    languages share counts for both.
+    """
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.coalesce(text_col, F.lit("")).alias("body")
     ).withColumn("tokens", words(F.col("body")))
     without = lambda pattern: F.length("body") - F.length(F.regexp_replace("body", pattern, ""))
     lines = F.filter(F.split("body", "\n"), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
-    # Each common word between blanks of its own, so that taking one out leaves the others.
-    found = F.array_join(F.filter("tokens", lambda w: w.isin(COMMON)), "  ")
-    rows = rows.withColumn("found", F.concat(F.lit(" "), found, F.lit(" ")))
-    count = lambda w: (F.length("found") - F.length(F.replace("found", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)
+    rows = rows.withColumn("found", F.filter("tokens", lambda w: w.isin(COMMON)))
+    of = lambda language: F.size(F.filter("found", lambda w: w.isin(list(COMMON_WORDS[language]))))
     rows = rows.select(
         "id", "lang", F.length("body").alias("n_chars"), F.size("tokens").cast("long").alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
         without(SYMBOLS + "+").cast("long").alias("n_symbols"),
         _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("tokens")).alias("n_repeat_words"),
-        F.array(*[without(c) for c in CLASSES]).alias("classes"),
-        F.array(*[count(w).cast("int") for w in COMMON]).alias("common"),
+        F.array(*[without(c) for c in CLASSES]).alias("classes"), "found",
+        F.array(*[of(language) for language in sorted(COMMON_WORDS)]).alias("common"),
     )
     blanks = F.col("n_chars") - F.col("word_chars").cast("int")
     named = F.aggregate("classes", blanks, lambda a, b: a + b)
-    other_words = F.col("n_words").cast("int") - F.aggregate("common", F.lit(0), lambda a, b: a + b)
+    other_words = F.col("n_words").cast("int") - F.size("found")
     return rows.withColumn("classes", F.concat("classes", F.array(blanks, F.col("n_chars") - named))).withColumn(
         "common", F.concat("common", F.array(other_words))
-    )
+    ).drop("found")
 
 
 def _distance(counts: Column, reference: list[float]) -> Column:
@@ -111,7 +113,7 @@ def judge_quality(
     ones say too little and stay. Null texts count as empty.
     """
     features = stored(text_features(docs, id_col, text_col, lang_col), "features")
-    sizes = {"classes": len(CLASSES) + 2, "common": len(COMMON) + 1}
+    sizes = {"classes": len(CLASSES) + 2, "common": len(COMMON_WORDS) + 1}
     sums = [F.array(*[F.sum(F.col(c)[i]) for i in range(n)]).alias(c) for c, n in sizes.items()]
     references = features.filter("lang IS NOT NULL AND n_words > 0").groupBy("lang").agg(*sums).collect()
     distances = {}
