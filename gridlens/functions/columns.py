@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one period layout the service sends: YYYY-MM-DDTHH, UTC.
-PERIOD_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}$"
+PERIOD_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}\z"
 
 # An optionally signed decimal numeral, padded with white space.
 NUMERAL_PATTERN = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"

@@ -184,8 +184,10 @@ def fuel_hours_slice(spark: SparkSession, folder: str, fuel: str = DEFAULT_FUEL,
 
 
 def slice_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the default fuel-hours slice and how many lie beyond the preview."""
-    return slices.slice_count(fuel_hours_slice(spark, folder), PREVIEW_ROWS)
+    """Rows of the default fuel-hours slice and how many lie beyond the preview, which is shown."""
+    chosen = fuel_hours_slice(spark, folder)
+    slices.preview(chosen, PREVIEW_ROWS).show(PREVIEW_ROWS, truncate=False)
+    return slices.slice_count(chosen, PREVIEW_ROWS)
 
 
 def preview_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,8 +384,9 @@ def validate_feed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived records that fail validation, as received, with their reason."""
-    return feed.quarantine_invalid_records(_feed(spark, folder), _runs(spark, folder))
+    """Archived records that fail validation, set aside in a table of their own, with their reason."""
+    bad = feed.quarantine_invalid_records(_feed(spark, folder), _runs(spark, folder))
+    return _written(bad, new_run_dir(spark, "quarantine"))
 
 
 def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,11 +448,22 @@ def raw_as_of_run(spark: SparkSession, folder: str, run_id: int | None = None) -
                                  rid)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as a stored table."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # --- landed pages -----------------------------------------------------------
 
 def unnest_landing_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """One text row per record of each distinct parseable landed page."""
-    return landing.unnest_landing_pages(tables.landing_pages(use_utc(spark), folder))
+    """One text row per record of each distinct parseable landed page.
+
+    Pages that don't parse are set aside in a table of their own.
+    """
+    pages = tables.landing_pages(use_utc(spark), folder)
+    _written(landing.unparseable_pages(pages), new_run_dir(spark, "bad-pages"))
+    return landing.unnest_landing_pages(pages)
 
 
 def landing_page_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,20 +494,22 @@ def ingest_pull_run(spark: SparkSession, folder: str, run_id: int | None = None)
     valid, the unchanged table when any of its records is invalid.
     """
     rid = _latest_ok_run(spark, folder) if run_id is None else run_id
-    table = loads.bootstrap(loads.raw_table(spark, new_run_dir(spark, "ingest")),
-                            _raw(spark, folder))
+    root = new_run_dir(spark, "ingest")
+    table = loads.bootstrap(loads.raw_table(spark, root), _raw(spark, folder))
     try:
-        loads.ingest_pull(table, _feed(spark, folder), _runs(spark, folder), rid)
-    except loads.PullRejected:
-        pass
+        report = loads.ingest_pull(table, _feed(spark, folder), _runs(spark, folder), rid)
+    except loads.PullRejected as rejected:
+        report = rejected.report
+    loads.write_reports(spark, root, [report])
     return loads.current_raw(table)
 
 
 def replay_pull_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every archived ok pull in arrival order onto the raw table."""
-    table = loads.bootstrap(loads.raw_table(spark, new_run_dir(spark, "replay")),
-                            _raw(spark, folder))
-    loads.replay_pulls(table, _feed(spark, folder), _runs(spark, folder))
+    root = new_run_dir(spark, "replay")
+    table = loads.bootstrap(loads.raw_table(spark, root), _raw(spark, folder))
+    done = loads.replay_pulls(table, _feed(spark, folder), _runs(spark, folder))
+    loads.write_reports(spark, root, done.applied + done.rejected)
     return loads.current_raw(table)
 
 
@@ -538,11 +554,23 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streaming --------------------------------------------------------------
 
+def _landing_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed pages' table, a single file or a folder of part files."""
+    return stream.read_landing_stream(use_utc(spark), f"{folder}/landing_pages.parque[t]")
+
+
+def _run_page_stream(spark: SparkSession, folder: str) -> stream.StreamState:
+    """Stream the landed pages, recording only what they hold."""
+    state = stream.StreamState(spark, new_run_dir(spark, "stream"))
+    stream.run_page_stream(state, _landing_stream(spark, folder))
+    return state
+
+
 def _run_landing_stream(spark: SparkSession, folder: str) -> tuple:
     """Stream the folder's landed pages through the refresh into a fresh state."""
     state = stream.StreamState(spark, new_run_dir(spark, "stream"))
     factors = _factors(spark, folder)
-    source = stream.read_landing_stream(spark, folder, file_glob="landing_pages.parquet")
+    source = _landing_stream(spark, folder)
     stream.run_stream(spark, state, source, lambda: _runs(spark, folder), factors,
                       _raw(spark, folder))
     return state, factors
@@ -562,14 +590,12 @@ def stream_hourly_intensity(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records the stream set aside, with their reason."""
-    state, _ = _run_landing_stream(spark, folder)
-    return stream.stream_invalid_records(state)
+    return stream.stream_invalid_records(_run_page_stream(spark, folder))
 
 
 def stream_pull_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Per pull, what the stream saw: pages, bad pages, records, invalid, claimed total."""
-    state, _ = _run_landing_stream(spark, folder)
-    return stream.stream_pull_monitor(state)
+    return stream.stream_pull_monitor(_run_page_stream(spark, folder))
 
 
 # --- analytics ---------------------------------------------------------------

@@ -1,7 +1,7 @@
 """Emission factors onto readings, and the CO2 of every reading.
 
-The factor table is a validated dimension of proven size, so it is broadcast:
-the fact table is never shuffled for the join. The default factor is a
+The factor table is a validated dimension of a dozen rows, which Spark broadcasts
+by its own size check: the fact table is then not shuffled for the join. The default factor is a
 literal taken from the validated table, so no cross join is needed either.
 """
 
@@ -45,7 +45,7 @@ def impute_factors(joined: DataFrame, factors: FactorTable) -> DataFrame:
     A matched factor of 0, and a fuel actually named ``Other``, are matches,
     not imputations.
     """
-    default = F.lit(factors.default_factor).cast(schemas.FACTOR_TYPE)
+    default = F.lit(factors.default_factor).cast(joined.schema["raw_emissions_factor"].dataType)
     return joined.withColumns({
         "emissions_factor_gco2_per_kwh": F.coalesce(F.col("raw_emissions_factor"), default),
         "is_emissions_factor_imputed": F.col("raw_emissions_factor").isNull(),
@@ -82,9 +82,9 @@ def unknown_fuel_names(names: DataFrame, factors: FactorTable, column: str) -> D
 
 def _require_known_fuels(rows: DataFrame, factors: FactorTable, column: str) -> None:
     missing = unknown_fuel_names(rows, factors, column)
-    sample = missing.orderBy(column).limit(50).collect()
-    if sample:
-        names = ", ".join(repr(r[column]) for r in sample)
+    unknown = missing.orderBy(column).collect()
+    if unknown:
+        names = ", ".join(repr(r[column]) for r in unknown)
         raise UnknownFuelError(f"no emission factor for fuel name(s): {names}")
 
 

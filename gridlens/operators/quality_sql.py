@@ -1,6 +1,6 @@
 """Independent DuckDB statements of the checks and slices, used to test them."""
 
-from gridlens.operators.marts_sql import EMISSIONS_CTE, HOURLY_INTENSITY_SQL
+from gridlens.operators.marts_sql import STAGING_CTE, HOURLY_INTENSITY_SQL
 
 CHECK_NOT_NULL_SQL = """
 SELECT column_name, failures FROM (
@@ -41,7 +41,7 @@ def _uq(rel: str, src: str, col: str) -> str:
             f"(SELECT {col} FROM {src} WHERE {col} IS NOT NULL GROUP BY {col} HAVING COUNT(*) > 1)")
 
 
-QUALITY_REPORT_SQL = f"""WITH {EMISSIONS_CTE}
+QUALITY_REPORT_SQL = f"""WITH {STAGING_CTE}
 {_nn('raw', 'generation_raw', 'period')}
 UNION ALL {_nn('raw', 'generation_raw', 'respondent')}
 UNION ALL {_uq('factors', 'fuel_factors', 'fuel_type_name')}
@@ -82,8 +82,7 @@ SELECT COUNT(carbon_intensity_g_per_kwh) AS checked,
        COUNT(*) FILTER (WHERE carbon_intensity_g_per_kwh IS NULL) AS null_intensity
 FROM ({HOURLY_INTENSITY_SQL})"""
 
-CHECK_IMPUTATION_SQL = f"""WITH {EMISSIONS_CTE}
-SELECT fuel_type_name, COUNT(*) AS rows, SUM(generation_mw) AS generation_mw,
+CHECK_IMPUTATION_SQL = f"""SELECT fuel_type_name, COUNT(*) AS rows, SUM(generation_mw) AS generation_mw,
        COUNT(DISTINCT respondent) AS respondents
 FROM emissions WHERE is_emissions_factor_imputed GROUP BY fuel_type_name"""
 
@@ -167,8 +166,7 @@ SELECT respondent, fueltype, MIN(period) AS island_start, MAX(period) AS island_
        COUNT(*) AS hours
 FROM g GROUP BY respondent, fueltype, grp"""
 
-IMPUTATION_EXPOSURE_SQL = f"""WITH {EMISSIONS_CTE},
-d AS (
+IMPUTATION_EXPOSURE_SQL = f"""WITH d AS (
     SELECT respondent, CAST(period_utc AS DATE) AS day, COUNT(*) AS rows,
            COUNT(*) FILTER (WHERE is_emissions_factor_imputed) AS imputed_rows,
            SUM(generation_mw) AS generation_mw,

@@ -2,13 +2,11 @@
 
 from gridlens.operators.marts_sql import (
     DAILY_INTENSITY_SQL,
-    EMISSIONS_CTE,
     FUEL_SHARE_BY_DAY_SQL,
     HOURLY_INTENSITY_SQL,
 )
 
-_OPERATOR_HOURS = f"""WITH {EMISSIONS_CTE},
-oh AS (
+_OPERATOR_HOURS = f"""WITH oh AS (
     SELECT respondent, period_utc, SUM(co2_grams) AS co2, SUM(generation_mw) AS generation
     FROM emissions GROUP BY ALL
 )"""

@@ -34,10 +34,11 @@ RAW_STATE_SCHEMA = T.StructType(schemas.GENERATION_RAW.fields + [
 class PullRejected(RuntimeError):
     """A pull holds invalid records and was not loaded."""
 
-    def __init__(self, run_id: int, invalid: int):
+    def __init__(self, run_id: int, invalid: int, report: LoadReport | None = None):
         super().__init__(f"pull {run_id} rejected: {invalid} invalid record(s); nothing written")
         self.run_id = run_id
         self.invalid = invalid
+        self.report = report
 
 
 @dataclass
@@ -53,6 +54,16 @@ class LoadReport:
     version: int | None = None
 
 
+def write_reports(spark: SparkSession, root: str, reports: list[LoadReport]) -> None:
+    """Add each load's metrics and outcome to the table ``load_reports`` under ``root``."""
+    columns = ["run_id", "row_count", "invalid", "window_start", "window_end", "committed"]
+    kinds = ["bigint", "bigint", "bigint", "timestamp_ntz", "timestamp_ntz", "boolean"]
+    spark.createDataFrame(
+        [tuple(getattr(r, c) for c in columns) for r in reports],
+        ", ".join(f"{c} {k}" for c, k in zip(columns, kinds, strict=True)),
+    ).write.mode("append").parquet(f"{root.rstrip('/')}/load_reports")
+
+
 @dataclass
 class ReplayReport:
     applied: list[LoadReport] = field(default_factory=list)
@@ -119,7 +130,7 @@ def ingest_pull(table: DateVersionedTable, feed: DataFrame, runs: DataFrame, run
     report = LoadReport(run_id, int(stats["rows"]), int(stats["invalid"]),
                         info["window_start"], info["window_end"], committed=False)
     if report.invalid and on_invalid == "fail":
-        raise PullRejected(run_id, report.invalid)
+        raise PullRejected(run_id, report.invalid, report)
     run_ts = F.lit(info["run_ts"].isoformat(sep=" ")).cast("timestamp_ntz")
     if report.invalid and quarantine_dir is not None:
         bad = fd.with_reason(pull).where(F.col("reason").isNotNull()).drop("run_id")
@@ -183,9 +194,9 @@ def replay_pulls(table: DateVersionedTable, feed: DataFrame, runs: DataFrame,
     report = ReplayReport()
     applied = table.applied_runs()
     invalid = {
-        r["run_id"]: r["invalid"]
+        r["run_id"]: r
         for r in fd.with_reason(feed).groupBy("run_id").agg(
-            F.count_if(F.col("reason").isNotNull()).alias("invalid")
+            F.count_if(F.col("reason").isNotNull()).alias("invalid"), F.count("*").alias("rows")
         ).where(F.col("invalid") > 0).collect()
     }
     done = 0
@@ -206,7 +217,7 @@ def replay_pulls(table: DateVersionedTable, feed: DataFrame, runs: DataFrame,
             continue
         if invalid.get(run_id):
             info = _pull_info(runs, run_id)
-            report.rejected.append(LoadReport(run_id, -1, int(invalid[run_id]),
+            report.rejected.append(LoadReport(run_id, invalid[run_id]["rows"], invalid[run_id]["invalid"],
                                               info["window_start"], info["window_end"], False))
             continue
         pending.append(run_id)

@@ -1,9 +1,7 @@
 """The fuel emission factor table: loading, validation and its default row.
 
 The factor table is a dimension of a dozen rows keyed by the exact fuel name.
-It is validated with a single aggregate before use; that aggregate also
-returns its row count, which is the proven size bound that lets the emissions
-step broadcast it instead of shuffling the (large) fact table.
+It is validated with a single aggregate before use.
 """
 
 from __future__ import annotations
@@ -11,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens import schemas
@@ -19,24 +17,8 @@ from gridlens import schemas
 # Name of the row whose factor is used for fuels the table does not know.
 DEFAULT_FUEL = "Other"
 
-# Largest factor table that is broadcast; a larger one is joined by shuffle.
-BROADCAST_MAX_ROWS = 100_000
-
-# The factor table shipped with the original pipeline, as (fuel name, factor).
-# The magnitudes are kg CO2 per kWh although the column says grams.
-SHIPPED_FACTORS = [
-    ("Battery storage", "0.0"),
-    ("Coal", "0.92"),
-    ("Natural Gas", "0.49"),
-    ("Nuclear", "0.012"),
-    ("Petroleum", "0.73"),
-    ("Other", "0.15"),
-    ("Pumped storage", "0.011"),
-    ("Solar", "0.041"),
-    ("Solar with integrated battery storage", "0.041"),
-    ("Hydro", "0.011"),
-    ("Wind", "0.011"),
-]
+# Scaled factors need more digits than stored ones.
+SCALED_TYPE = "decimal(18,4)"
 
 
 class FactorTableError(ValueError):
@@ -52,16 +34,14 @@ class FactorTable:
     rows: int
 
     def for_join(self) -> DataFrame:
-        """The table ready to join on ``fuel_type_name``, broadcast when small."""
-        if self.rows <= BROADCAST_MAX_ROWS:
-            return F.broadcast(self.df)
+        """The table ready to join on ``fuel_type_name``."""
         return self.df
 
     def scaled(self, scale: int) -> "FactorTable":
         """The same table with every factor multiplied by ``scale`` (exact)."""
         if scale == 1:
             return self
-        col = (F.col("emissions_factor_gco2_per_kwh") * F.lit(scale)).cast(schemas.FACTOR_TYPE)
+        col = (F.col("emissions_factor_gco2_per_kwh") * F.lit(scale)).cast(SCALED_TYPE)
         return FactorTable(
             self.df.select("fuel_type_name", col.alias("emissions_factor_gco2_per_kwh")),
             (self.default_factor * scale).quantize(Decimal("0.0001")),
@@ -69,18 +49,6 @@ class FactorTable:
         )
 
 
-def shipped_factors(spark: SparkSession) -> DataFrame:
-    """The factor table shipped with the original pipeline, as a DataFrame."""
-    return spark.createDataFrame(
-        [(name, Decimal(value)) for name, value in SHIPPED_FACTORS], schemas.FUEL_FACTORS
-    )
-
-
-def read_factors_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a factor CSV with a header and the declared schema."""
-    return spark.read.schema(schemas.FUEL_FACTORS).option("header", True).csv(path)
-
-
 def load_factors(factors: DataFrame) -> FactorTable:
     """Validate a factor table and return it with its default factor.
 

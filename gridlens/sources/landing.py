@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from gridlens import schemas
 from gridlens.functions import whole_number
 
-# A bare JSON number directly after a key's colon, up to the next delimiter.
-_BARE_NUMBER = r'(:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(\s*[,}\]])'
-
 RECORD_FIELDS = {
     "period": "period",
     "respondent": "respondent",
@@ -29,6 +26,13 @@ RECORD_FIELDS = {
 
 PAGE_KEY = ["run_id", "page_no"]
 
+# A bare JSON number of a known field. Quotes inside a JSON string are escaped,
+# so no text can look like a field's name with its quotes.
+_FIELD_NAMES = "|".join([*RECORD_FIELDS, "total"])
+_BARE_NUMBER = (
+    rf'("(?:{_FIELD_NAMES})"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}}\]])'
+)
+
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per (run_id, page_no); copies of a page are identical."""
@@ -38,22 +42,29 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``parse_ok``, ``claimed_total`` and the parsed ``records`` array.
 
-    ``json_ok`` is true when the body is valid JSON; ``parse_ok`` when, in
-    addition, its ``response.data`` is an array; ``records`` is null otherwise.
+    ``json_ok`` is true when the body is one complete JSON value; ``parse_ok`` when,
+    in addition, its ``response.data`` is an array; ``records`` is null otherwise.
     """
-    quoted = F.regexp_replace(F.col("body"), _BARE_NUMBER, '$1"$2"$3')
+    quoted = F.regexp_replace(F.col("body"), _BARE_NUMBER, '$1"$2"')
+    # The parser ignores what follows a value, which no text can hide from both brackets.
+    one_value = (
+        F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}"))).isNotNull()
+    )
     parsed = F.from_json(
         quoted, schemas.API_PAGE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     )
-    with_json = pages.withColumn("_j", parsed)
-    json_ok = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
-    ok = json_ok & F.col("_j.response.data").isNotNull()
+    with_json = pages.withColumn("_j", parsed).withColumn("_ok", F.coalesce(one_value, F.lit(False)))
+    json_ok = F.col("_ok")
+    fits = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
+    ok = json_ok & fits & F.col("_j.response.data").isNotNull()
+    # A body of another shape may still state a total.
+    total = F.coalesce(F.col("_j.response.total"), F.get_json_object("body", "$.response.total"))
     return with_json.select(
         *[c for c in pages.columns if c != "body"],
         json_ok.alias("json_ok"),
         ok.alias("parse_ok"),
-        F.when(F.col("_j._corrupt_record").isNull(), whole_number(F.col("_j.response.total")))
-        .alias("claimed_total"),
+        F.when(json_ok, whole_number(total)).alias("claimed_total"),
         F.when(ok, F.col("_j.response.data")).alias("records"),
     )
 

@@ -18,6 +18,7 @@ stream's progress lives in its checkpoint; the state needs no watermark.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,11 @@ class StreamState:
     def quarantine_dir(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def waiting_dir(self) -> str:
+        """Valid readings of pulls that the run log didn't know yet."""
+        return f"{self.root}/waiting"
+
     @property
     def page_facts_dir(self) -> str:
         return f"{self.root}/page_facts"
@@ -71,15 +77,17 @@ class StreamState:
         return f"{self.root}/_checkpoint"
 
 
-def read_landing_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
+def read_landing_stream(spark: SparkSession, source: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed pages under ``source_dir`` as a stream with the declared schema."""
+    """Landed pages as a stream with the declared schema.
+
+    ``source`` is a folder of Parquet files or a pattern, such as the path of a
+    table that may be a single file as well as a folder of part files.
+    """
     reader = spark.readStream.schema(schemas.LANDING_PAGES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def _marts_for(raw: DataFrame, factors: FactorTable) -> dict[str, DataFrame]:
@@ -96,9 +104,8 @@ def initialize(state: StreamState, raw: DataFrame, factors: FactorTable) -> None
             mart.commit(df, mart.days_in(df), label="initial build")
 
 
-def page_facts(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per-page facts, invalid records and valid typed readings of a batch of pages."""
-    parsed = landing.parse_pages(landing.distinct_pages(pages))
+def page_facts(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per-page facts, invalid records and valid typed readings of parsed pages."""
     records = (
         parsed.where(F.col("parse_ok"))
         .select("run_id", "page_no", F.posexplode("records").alias("row_no", "r"))
@@ -118,40 +125,81 @@ def page_facts(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame,
     valid = (
         checked.where(F.col("reason").isNull()).drop("reason")
         .transform(fd.normalize_feed_records)
-        .join(fd.ok_pulls(runs), "run_id", "inner")
-        .select(*fd.ARRIVAL_ORDER, *schemas.BUSINESS_COLUMNS)
+        .select(*QUARANTINE_KEY, *schemas.BUSINESS_COLUMNS)
     )
     return facts, invalid, valid
 
 
+def record_pages(state: StreamState, pages: DataFrame, batch_id: int) -> DataFrame:
+    """Write a batch's page facts, invalid records and valid readings to their tables.
+
+    The pages are parsed once. Returns the batch's valid readings as written.
+    """
+    parsed = landing.parse_pages(landing.distinct_pages(pages)).persist()
+    try:
+        facts, invalid, valid = page_facts(parsed)
+        folder = f"batch={uuid.uuid4().hex}"
+        facts.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
+            state.page_facts_dir
+        )
+        invalid.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
+            state.quarantine_dir
+        )
+        valid.write.parquet(f"{state.root}/readings/{folder}")
+    finally:
+        parsed.unpersist()
+    return state.spark.read.schema(valid.schema).parquet(f"{state.root}/readings/{folder}")
+
+
+def _logged_readings(state: StreamState, valid: DataFrame, runs: DataFrame) -> DataFrame:
+    """Readings whose pull is logged as ok, those that waited for it included.
+
+    Readings of pulls that the log doesn't know yet are kept for a later batch.
+    Merging a reading again changes nothing, so those that waited can stay.
+    """
+    unknown = valid.join(fd.pull_log(runs).select("run_id"), "run_id", "left_anti")
+    unknown.write.mode("append").parquet(state.waiting_dir)
+    waited = state.spark.read.schema(valid.schema).parquet(state.waiting_dir)
+    both = valid.unionByName(waited).join(fd.ok_pulls(runs), "run_id", "inner")
+    return both.select(*fd.ARRIVAL_ORDER, *schemas.BUSINESS_COLUMNS)
+
+
 def apply_batch(state: StreamState, pages: DataFrame, batch_id: int, runs: DataFrame,
                 factors: FactorTable) -> None:
     """Handle one micro-batch of landed pages (see the module description).
 
-    A batch replayed after a restart finds its merge in the commit log and
-    only rebuilds its days' marts, which is idempotent.
+    A batch replayed after a restart merges its records again, which changes nothing.
     """
-    facts, invalid, valid = page_facts(pages, runs)
-    facts.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-        state.page_facts_dir
-    )
-    invalid.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-        state.quarantine_dir
-    )
     table = state.raw
-    valid = valid.persist()
+    valid = _logged_readings(state, record_pages(state, pages, batch_id), runs).persist()
     try:
         days = table.days_in(valid)
         if not days:
             return
-        if batch_id not in table.applied_runs():
-            merged = merge_state(table.read(days), valid, table.max_id())
-            table.commit(merged, days, label=f"stream batch {batch_id}", run_id=batch_id)
+        merged = merge_state(table.read(days), valid, table.max_id())
+        table.commit(merged, days, label=f"stream batch {batch_id}")
     finally:
         valid.unpersist()
     for name, df in _marts_for(loads.current_raw(table, days), factors).items():
-        state.mart(name, df).commit(df, days, label=f"stream batch {batch_id}",
-                                    run_id=batch_id)
+        state.mart(name, df).commit(df, days, label=f"stream batch {batch_id}")
+
+
+def run_page_stream(state: StreamState, source: DataFrame) -> None:
+    """Only record what landed, page by page; no raw table and no marts."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        record_pages(state, batch, batch_id)
+
+    _drain(state, source, handle)
+
+
+def _drain(state: StreamState, source: DataFrame, handle) -> None:
+    query = (
+        source.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", state.checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
 def run_stream(spark: SparkSession, state: StreamState, source: DataFrame,
@@ -166,13 +214,7 @@ def run_stream(spark: SparkSession, state: StreamState, source: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_batch(state, batch, batch_id, runs_reader(), factors)
 
-    query = (
-        source.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", state.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _drain(state, source, handle)
 
 
 def stream_raw(state: StreamState) -> DataFrame:

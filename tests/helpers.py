@@ -8,6 +8,24 @@ from decimal import Decimal
 
 import duckdb
 import pandas as pd
+from pyspark.sql import SparkSession
+
+from gridlens import jobs, schemas
+
+# Emission factors in kg CO2 per kWh by fuel name.
+SHIPPED_FACTORS = [
+    ("Battery storage", "0.0"),
+    ("Coal", "0.92"),
+    ("Natural Gas", "0.49"),
+    ("Nuclear", "0.012"),
+    ("Petroleum", "0.73"),
+    ("Other", "0.15"),
+    ("Pumped storage", "0.011"),
+    ("Solar", "0.041"),
+    ("Solar with integrated battery storage", "0.041"),
+    ("Hydro", "0.011"),
+    ("Wind", "0.011"),
+]
 
 TABLES = ["generation_raw", "fuel_factors", "feed_records", "pull_runs", "landing_pages"]
 
@@ -17,9 +35,19 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    if "emissions" in sql:
+        # Statements on marts start from this relation, whose values other tests work out by hand.
+        relation = jobs.row_emissions(SparkSession.getActiveSession(), folder).toArrow()
+        con.register("emissions", relation)
     return con.execute(sql).df()
 
 
+def shipped_factors(spark):
+    return spark.createDataFrame(
+        [(name, Decimal(value)) for name, value in SHIPPED_FACTORS], schemas.FUEL_FACTORS
+    )
+
+
 def _norm(v):
     if v is None or v is pd.NA:
         return None

@@ -15,6 +15,7 @@ from gridlens.operators import marts, slices, trends
 from gridlens.operators.staging import stage_generation
 from gridlens.sources import factors as fx
 from gridlens.sources import landing
+from tests.helpers import shipped_factors
 
 # Made-up readings for the test: two invented operators on two April days.
 HAND_ROWS = [
@@ -42,7 +43,7 @@ def hand(spark):
         for i, (p, r, n, f, t, v) in enumerate(HAND_ROWS)
     ]
     raw = spark.createDataFrame(rows, schemas.GENERATION_RAW)
-    factors = fx.load_factors(fx.shipped_factors(spark))
+    factors = fx.load_factors(shipped_factors(spark))
     return raw, factors, em.row_emissions(stage_generation(raw), factors)
 
 
@@ -116,7 +117,7 @@ def test_true_grams_scale_is_exact(hand, spark):
 
 
 def test_factor_table_rejections(spark):
-    ok = fx.shipped_factors(spark)
+    ok = shipped_factors(spark)
     table = fx.load_factors(ok)
     assert table.default_factor == Decimal("0.1500") and table.rows == 11
     with pytest.raises(fx.FactorTableError, match="Other"):
