@@ -44,7 +44,7 @@ def repeated_words(tokens: Column, doublings: int = 3) -> Column:
 
     def covered(runs: Column) -> Column:
         pairs = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        same = lambda pair, other: F.coalesce(pair["h"] == other["h"], F.lit(False))
+        same = lambda pair, other: F.coalesce(pair["h"] == other["h"], F.lit(False))
         again = _with(pairs, lambda all_: F.filter(
             all_, lambda p, n: same(p, F.get(all_, n - 1)) | same(p, F.get(all_, n + 1))
         ))
@@ -67,10 +67,10 @@ def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.coalesce(text_col, F.lit("")).alias("body")
     ).withColumn("tokens", words(F.col("body")))
-    without = lambda pattern: F.length("body") - F.length(F.regexp_replace("body", pattern, ""))
+    without = lambda pattern: F.length("body") - F.length(F.regexp_replace("body", pattern, ""))
     lines = F.filter(F.split("body", "\n"), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
     rows = rows.withColumn("found", F.filter("tokens", lambda w: w.isin(COMMON)))
-    of = lambda language: F.size(F.filter("found", lambda w: w.isin(list(COMMON_WORDS[language]))))
+    of = lambda language: F.size(F.filter("found", lambda w: w.isin(list(COMMON_WORDS[language]))))
     rows = rows.select(
         "id", "lang", F.length("body").alias("n_chars"), F.size("tokens").cast("long").alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
@@ -91,7 +91,7 @@ def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def _distance(counts: Column, reference: list[float]) -> Column:
     """Jensen-Shannon distance, 0 to 1, between a histogram and shares that sum to 1."""
     total = F.aggregate(counts, F.lit(0), lambda a, b: a + b)
-    part = lambda x, mean: F.when(x > 0, x * F.log2(x / mean)).otherwise(0.0)
+    part = lambda x, mean: F.when(x > 0, x * F.log2(x / mean)).otherwise(0.0)
 
     def term(count: Column, share: Column) -> Column:
         return _with(count / total, lambda p: (part(p, (p + share) / 2) + part(share, (p + share) / 2)) / 2)

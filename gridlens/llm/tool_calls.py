@@ -85,7 +85,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict[str, tuple[str,
     turn, then content, counts. Rows without a conv_id or call_id are no calls or results.
     """
     rows = messages.filter("conv_id IS NOT NULL AND call_id IS NOT NULL")
-    first = lambda *columns: F.min(F.struct("turn", *columns)).alias("first")
+    first = lambda *columns: F.min(F.struct("turn", *columns)).alias("first")
     calls = stored(
         rows.filter("role = 'assistant'").groupBy(*KEYS).agg(first("name", "arguments")).select(*KEYS, "first.*"), "calls"
     )
@@ -104,7 +104,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict[str, tuple[str,
         F.when(F.col("called").isNull(), "orphan").when(F.col("missing"), "missing")
         .when(F.col("depth").isNull(), "circular").when(F.col("result_turn").isNull(), "unanswered").otherwise("linked")
     )
-    quoted = lambda c: F.coalesce(F.to_json(F.col(c).cast("variant")), F.lit("null"))
+    quoted = lambda c: F.coalesce(F.to_json(F.col(c).cast("variant")), F.lit("null"))
     json = F.concat(
         F.lit('{"arguments":'), F.coalesce("canonical", F.lit("null")), F.lit(',"id":'), quoted("call_id"),
         F.lit(',"name":'), quoted("name"), F.lit(',"result":'), quoted("content"), F.lit("}"),
