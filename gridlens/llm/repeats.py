@@ -1,6 +1,6 @@
 """Removal of long passages that already stand in an earlier document.
 
-Two equal strings of ``span`` bytes have the same smallest 16-byte gram inside
+Two equal strings of ``span`` bytes have the same smallest 24-byte gram inside
 them (their anchor). Documents are dealt into groups by id; anchors that more
 than one document holds lead the text around them to a common task, which builds
 a run-length index of those pieces and streams matching statistics through it.
@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 from gridlens.llm.common import text_bytes
 from gridlens.llm.run_index import END, earliest_owner
 
-GRAM = 16
-GROUP_BYTES = 16 << 20  # text handled by one task at a time
-BLOCK = 512  # neighbouring anchors within so many bytes travel together
+GRAM = 24  # long enough to be rare by chance, short enough to leave room for a choice
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)  # one for 8 bytes
+GROUP_BYTES = 8 << 20  # text handled by one task at a time
+PARTS = 4  # groups of pieces for each group of documents, as an index takes more memory than text
+BLOCK = 256  # neighbouring anchors within so many bytes travel together
 STRIDE = 1 << 17
 LOW = np.uint64(STRIDE - 1)
 
@@ -55,7 +57,9 @@ def _anchors(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, span: int)
         for shift in range(8):
             size = len(words[shift::8])
             words[shift::8] = part[shift : shift + 8 * size].view("<u8")
-        mixed = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
+        mixed = words[: len(part) - GRAM + 1] * FACTORS[0]
+        for at, factor in enumerate(FACTORS[1:], 1):
+            mixed ^= words[8 * at : 8 * at + len(mixed)] * factor
         mixed ^= mixed >> np.uint64(31)
         mixed *= np.uint64(0xD6E8FEB86659FD93)
         mixed &= ~LOW
@@ -177,7 +181,7 @@ def _pieces(span: int, groups: int):
         first = np.fromiter((seen.setdefault(c, i) for i, c in enumerate(content)), np.int64, len(content))
         settled = owner > owner[first]
         home = key[0].as_py()
-        spread = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)).astype(np.int64) % groups
+        spread = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)).astype(np.int64) % (PARTS * groups)
         rows = []
         for done in (False, True):
             chosen = np.flatnonzero(settled == done)
@@ -289,8 +293,8 @@ def remove_repeats(
     columns, with ``kept`` (binary, the bytes left), ``n_bytes``, ``n_removed`` and
     ``n_spans`` (runs cut) in place of any input columns so named.
     """
-    if span < 2 * GRAM:
-        raise ValueError(f"span must be at least {2 * GRAM} bytes")
+    if span <= GRAM:
+        raise ValueError(f"span must be over {GRAM} bytes")
     groups = text_bytes(docs, text_col) // group_bytes + 1
     dealt = docs.select(
         F.pmod(F.xxhash64(id_col), F.lit(groups)).cast("int").alias("home"),

@@ -126,8 +126,11 @@ class RunIndex:
         length = np.zeros(len(patterns), np.int64)
         where = np.zeros(len(patterns), np.int64)
         ranks = np.zeros(len(patterns), np.int64)
-        rank = np.zeros(len(ends), np.int64)
-        at = np.full(len(ends), self.first_at[0])
+        # Any piece's end will do to start from. That of the same number is the pattern's
+        # own when the index's text is streamed, which then never leaves its match.
+        tails = np.flatnonzero(self.text == END)
+        rank = by_size % len(tails)
+        at = tails[rank]
         size = np.zeros(len(ends), np.int64)
         sorted_keys = self.symbols[self.by_symbol] * len(self.starts) + self.by_symbol
         active = len(ends)
