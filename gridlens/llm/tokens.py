@@ -22,6 +22,13 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 15
 OVERLAP = 1 << 9
+ROWS = 256  # texts held as Python objects at once
+
+
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
 
 
 @lru_cache(maxsize=4)
@@ -69,7 +76,7 @@ def encode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(vocabulary, pattern)
-        for batch in batches:
+        for batch in _few_rows(batches):
             sizes, ids = [], []
             for text in batch.column(1).to_pylist():
                 text = text or ""
@@ -91,7 +98,7 @@ def decode(tokens: DataFrame, vocabulary: bytes, pattern: str = PATTERN, ids_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(vocabulary, pattern)
-        for batch in batches:
+        for batch in _few_rows(batches):
             lists = batch.column(batch.schema.get_field_index(ids_col)).to_pylist()
             texts = pa.array([encoding.decode_bytes(ids or []) for ids in lists], pa.binary())
             names = [n for n in batch.schema.names if n != "decoded"]
