@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators import analytics, approx, feed, history, marts, quality, series, slices, trends, upsert
+from gridlens.operators import analytics, approx, balance, feed, history, marts, quality, series, slices, trends, upsert
 from gridlens.operators import emissions as em
 from gridlens.operators.staging import stage_generation as _stage
 from gridlens.plans import loads, publish, refresh
@@ -309,6 +309,22 @@ def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return series.coverage_gaps(_raw(spark, folder))
 
 
+def fill_missing_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hour of each operator-and-fuel series, with missing readings estimated."""
+    return series.fill_missing_readings(_raw(spark, folder))
+
+
+def energy_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly generation of each operator less its demand and net exports."""
+    raw = _raw(spark, folder)
+    return balance.energy_balance(raw, tables.grid_demand(spark, folder), tables.grid_interchange(spark, folder))
+
+
+def consumption_intensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly carbon intensity of the power each operator uses, imports included."""
+    return balance.consumption_intensity(_emissions(spark, folder), tables.grid_interchange(spark, folder))
+
+
 def fuel_series_islands(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive reported hours per operator-and-fuel series."""
     return series.fuel_series_islands(_raw(spark, folder))

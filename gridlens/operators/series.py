@@ -54,3 +54,30 @@ def coverage_gaps(raw: DataFrame) -> DataFrame:
         F.timestamp_add("HOUR", F.lit(-1), F.col("_next_period")).alias("gap_end"),
         (F.col("_next_h") - F.col("_h") - 1).cast("bigint").alias("missing_hours"),
     )
+
+
+def fill_missing_readings(raw: DataFrame) -> DataFrame:
+    """Every hour of each series from its first to its last reading, missing ones estimated.
+
+    A missing hour lies on the straight line between the readings around it and keeps
+    the names of the one before. ``gap_hours`` is the length of its run of missing hours,
+    0 for hours with a reading. One window finds each reading's successor; every reading
+    then yields its own hour and the missing ones after it.
+    """
+    w = Window.partitionBy(*SERIES).orderBy("period")
+    value = F.col("value").cast("double")
+    steps = F.timestamp_diff("HOUR", F.col("period"), F.lead("period").over(w))
+    spans = raw.where(F.col("period").isNotNull()).select(
+        "period", "respondent", "respondent_name", "fueltype", "type_name", value.alias("_value"),
+        F.lead(value).over(w).alias("_next"), F.greatest(F.coalesce(steps, F.lit(1)), F.lit(1)).alias("_steps"),
+    )
+    hours = spans.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_steps") - 1)).alias("_step"))
+    filled = F.col("_step") > 0
+    line = F.col("_value") + (F.col("_next") - F.col("_value")) * F.col("_step") / F.col("_steps")
+    return hours.select(
+        F.timestamp_add("HOUR", F.col("_step").cast("int"), F.col("period")).alias("period"),
+        "respondent", "respondent_name", "fueltype", "type_name",
+        F.when(filled, line).otherwise(F.col("_value")).alias("generation_mw"),
+        filled.alias("is_filled"),
+        F.when(filled, F.col("_steps") - 1).otherwise(0).cast("bigint").alias("gap_hours"),
+    )

@@ -64,6 +64,20 @@ LANDING_PAGES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+GRID_DEMAND = T.StructType([
+    T.StructField("period", T.TimestampNTZType()),
+    T.StructField("respondent", T.StringType()),
+    T.StructField("area", T.StringType()),
+    T.StructField("demand_mw", VALUE_TYPE),
+])
+
+GRID_INTERCHANGE = T.StructType([
+    T.StructField("period", T.TimestampNTZType()),
+    T.StructField("from_respondent", T.StringType()),
+    T.StructField("to_respondent", T.StringType()),
+    T.StructField("flow_mw", VALUE_TYPE),
+])
+
 # One API record inside a page envelope; hyphenated names as the service sends them.
 API_RECORD = T.StructType([
     T.StructField("period", T.StringType()),

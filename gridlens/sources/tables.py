@@ -47,6 +47,14 @@ def landing_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_typed(spark, table_path(folder, "landing_pages"), schemas.LANDING_PAGES)
 
 
+def grid_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return read_typed(spark, table_path(folder, "grid_demand"), schemas.GRID_DEMAND)
+
+
+def grid_interchange(spark: SparkSession, folder: str) -> DataFrame:
+    return read_typed(spark, table_path(folder, "grid_interchange"), schemas.GRID_INTERCHANGE)
+
+
 def generation_raw_from_catalog(spark: SparkSession, table: str) -> DataFrame:
     """The raw table from a catalog table name, typed like the Parquet reader."""
     return _typed(spark.read.table(table), schemas.GENERATION_RAW)
