@@ -19,21 +19,29 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates.
+
+    Rows that repeat both id and text count once; different texts under one id all stay.
+    """
     groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    firsts = docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return firsts.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts without passages that an earlier document holds; characters cut in half go too."""
+    """Texts without passages that an earlier document holds; null texts become empty.
+
+    Characters cut in half go too. Texts that lose nothing stay as they are.
+    """
     cut = repeats.remove_repeats(docs, span=50)
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    kept = F.col("kept").cast("string")
+    text = F.when(F.col("n_removed") == 0, kept).otherwise(F.regexp_replace(F.make_valid_utf8(kept), "�", ""))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
-    mix = mixing.mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
+    """Documents as often as the mix takes them; rows with equal ids, all as often as the one taken most."""
+    mix = mixing.mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
     return docs.join(mix, "doc_id").withColumn("copy", copies).select(*docs.columns)
 

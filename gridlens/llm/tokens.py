@@ -23,6 +23,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK = 1 << 15
 OVERLAP = 1 << 9
 ROWS = 256  # texts held as Python objects at once
+LONG = 1 << 17  # characters; the tokenizer's own splitter fails on about a million blanks in a row
+WHOLE = r"(?s:.+)"
 
 
 def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,12 +60,22 @@ def stitches(text: str, pattern: str = PATTERN, chunk: int = CHUNK, overlap: int
         # The earlier chunk is read from its own last stitch, hence in step with the whole text.
         # A pre-token that reaches the end of what is read might go on, so ends stay below it.
         right = _boundaries(split, text, start, min(high + overlap, len(text)), low, high)
+        if not right:  # an endless word or blank is not read again from its start
+            continue
         left = _boundaries(split, text, cuts[-1], min(high + overlap, len(text)), low, high)
         if common := left & right:
             cuts.append(min(common))
     return [*cuts, len(text)]
 
 
+def _part_ids(vocabulary: bytes, pattern: str, part: str) -> list[int]:
+    """Token ids of the text between two stitches; pre-tokens of a long one are encoded one by one."""
+    if len(part) <= LONG:
+        return _encoding(vocabulary, pattern).encode_ordinary(part)
+    whole = _encoding(vocabulary, WHOLE)
+    return [i for token in regex.finditer(pattern, part) for i in whole.encode_ordinary(token[0])]
+
+
 def encode(
     docs: DataFrame, vocabulary: bytes, pattern: str = PATTERN, chunk: int = CHUNK, overlap: int = OVERLAP,
     id_col: str = "doc_id", text_col: str = "text",
@@ -75,13 +87,12 @@ def encode(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(vocabulary, pattern)
         for batch in _few_rows(batches):
             sizes, ids = [], []
             for text in batch.column(1).to_pylist():
                 text = text or ""
                 cuts = stitches(text, pattern, chunk, overlap)
-                parts = [encoding.encode_ordinary(text[a:b]) for a, b in zip(cuts, cuts[1:])]
+                parts = [_part_ids(vocabulary, pattern, text[a:b]) for a, b in zip(cuts, cuts[1:])]
                 sizes.append(sum(map(len, parts)))
                 ids += [np.array(p, np.int32) for p in parts]
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)

@@ -80,3 +80,13 @@ def test_tokens_of_chunks_equal_those_of_the_whole(spark):
     for i, text in enumerate(texts):
         assert rows[i]["token_ids"] == whole.encode_ordinary(text or "")
         assert bytes(rows[i]["decoded"]) == (text or "").encode()
+
+
+def test_endless_blanks_and_words_are_encoded():
+    vocabulary = queries.read_vocabulary()
+    whole = tokens._encoding(vocabulary, tokens.PATTERN)
+    for text in (" " * 1_500_000 + "a", "x" * 300_000 + " y", "don't " + " \n\t" * 60_000 + " 9"):
+        cuts = tokens.stitches(text)
+        ids = [i for a, b in zip(cuts, cuts[1:]) for i in tokens._part_ids(vocabulary, tokens.PATTERN, text[a:b])]
+        assert whole.decode_bytes(ids) == text.encode()
+        assert len(text) > 1_000_000 or ids == whole.encode_ordinary(text)
