@@ -19,7 +19,7 @@ from gridlens.operators import emissions as em
 from gridlens.operators.staging import stage_generation as _stage
 from gridlens.plans import loads, publish, refresh
 from gridlens.session import new_run_dir, use_utc
-from gridlens.sources import archive, landing, tables
+from gridlens.sources import archive, landing, recorded, tables
 from gridlens.sources import factors as fx
 from gridlens.streaming import refresh as stream
 
@@ -251,7 +251,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     factor_df = tables.fuel_factors(spark, folder)
     staging = _stage(raw)
     return quality.quality_report(raw, factor_df, staging,
-                                  em.row_emissions(staging, fx.load_factors(factor_df)))
+                                  em.row_emissions(staging, fx.unchecked_factors(factor_df)))
 
 
 def check_freshness(spark: SparkSession, folder: str, now: dt.datetime | None = None,
@@ -416,9 +416,16 @@ def duplicate_keys_in_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_generation(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw table with every valid archived record merged in."""
-    valid = feed.valid_readings(_feed(spark, folder), _runs(spark, folder))
-    return upsert.upsert_generation(_raw(spark, folder), valid)
+    """The raw table with every valid archived record merged in, written as a whole.
+
+    Invalid records, with their reason, and each pull's load metrics are written beside it.
+    """
+    root = new_run_dir(spark, "upsert")
+    records, runs = _feed(spark, folder), _runs(spark, folder)
+    _written(feed.quarantine_invalid_records(records, runs), f"{root}/quarantine")
+    _written(feed.load_metrics(records, runs), f"{root}/load_metrics")
+    merged = upsert.upsert_generation(_raw(spark, folder), feed.valid_readings(records, runs))
+    return _written(merged, f"{root}/generation_raw")
 
 
 def stamp_identity(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,6 +494,16 @@ def landing_page_audit(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_page_audit(tables.landing_pages(use_utc(spark), folder))
 
 
+def read_feed_api(spark: SparkSession, folder: str) -> DataFrame:
+    """Generation records of every complete read of the data service.
+
+    How each read ended is written to a table of its own.
+    """
+    responses = tables.api_responses(use_utc(spark), folder)
+    _written(recorded.read_outcomes(responses), new_run_dir(spark, "reads"))
+    return recorded.complete_reads(responses)
+
+
 # --- jobs that write (into a fresh folder under spark.checkpoint.dir) -------
 
 def archive_pull_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -524,7 +541,7 @@ def replay_pull_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every archived ok pull in arrival order onto the raw table."""
     root = new_run_dir(spark, "replay")
     table = loads.bootstrap(loads.raw_table(spark, root), _raw(spark, folder))
-    done = loads.replay_pulls(table, _feed(spark, folder), _runs(spark, folder))
+    done = loads.replay_pulls(table, loads.by_pull(_feed(spark, folder)), _runs(spark, folder))
     loads.write_reports(spark, root, done.applied + done.rejected)
     return loads.current_raw(table)
 
@@ -562,7 +579,7 @@ def refresh_touched_dates(spark: SparkSession, folder: str, run_id: int | None =
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replay all archived pulls, then check and publish; returns the hourly mart."""
     _, published = refresh.end_to_end_refresh(
-        spark, _raw(spark, folder), _feed(spark, folder), _runs(spark, folder),
+        spark, _raw(spark, folder), loads.by_pull(_feed(spark, folder)), _runs(spark, folder),
         tables.fuel_factors(spark, folder), new_run_dir(spark, "refresh"),
     )
     return published.read("hourly_intensity")

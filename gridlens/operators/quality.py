@@ -42,38 +42,28 @@ def check_unique_combination(df: DataFrame, columns: list[str]) -> DataFrame:
     return repeated.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def _rows(relation: str, check: str, columns: list[str], failures: DataFrame,
-          severity: str = ERROR) -> DataFrame:
-    """Label a one-row ``failures`` frame as a report row."""
-    status = (
-        F.when(F.col("failures") == 0, F.lit("pass"))
-        .otherwise(F.lit("fail") if severity == ERROR else F.lit("warn"))
-    )
-    return failures.select(
-        F.lit(relation).alias("relation"),
-        F.lit(check).alias("check_name"),
-        F.lit(",".join(columns)).alias("columns"),
-        F.lit(severity).alias("severity"),
-        F.col("failures").cast("bigint").alias("failures"),
-        status.alias("status"),
-    )
-
-
-def _not_null_rows(relation: str, df: DataFrame, columns: list[str],
-                   severities: dict[str, str] | None = None) -> DataFrame:
-    severities = severities or {}
-    counts = check_not_null(df, columns)
-    sev = F.lit(ERROR)
-    for c, s in severities.items():
-        sev = F.when(F.col("column_name") == c, F.lit(s)).otherwise(sev)
-    status = F.when(F.col("failures") == 0, F.lit("pass")).when(
-        F.col("severity") == ERROR, F.lit("fail")
-    ).otherwise(F.lit("warn"))
-    return counts.select(
-        F.lit(relation).alias("relation"), F.lit("not_null").alias("check_name"),
-        F.col("column_name").alias("columns"), sev.alias("severity"),
-        F.col("failures").cast("bigint").alias("failures"),
-    ).withColumn("status", status)
+def _declared(relation: str, df: DataFrame, not_null: list[str], unique: str | None = None,
+              warn: tuple[str, ...] = ()) -> DataFrame:
+    """Report rows for a relation's null counts and one unique column, from a single scan."""
+    nulls = {c: f"null_{i}" for i, c in enumerate(not_null)}
+    counts = [F.count_if(F.col(c).isNull()).alias(name) for c, name in nulls.items()]
+    checks = [("not_null", c, WARN if c in warn else ERROR, name) for c, name in nulls.items()]
+    if unique is None:
+        totals = df.agg(*counts)
+    else:
+        groups = df.groupBy(F.col(unique).alias("key")).agg(F.count("*").alias("rows"), *counts)
+        totals = groups.agg(
+            F.count_if(F.col("key").isNotNull() & (F.col("rows") > 1)).alias("repeated"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in nulls.values()],
+        )
+        checks.append(("unique", unique, ERROR, "repeated"))
+    return totals.select(F.inline(F.array(*[
+        F.struct(
+            F.lit(relation).alias("relation"), F.lit(check).alias("check_name"), F.lit(column).alias("columns"),
+            F.lit(severity).alias("severity"), F.col(name).cast("bigint").alias("failures"),
+        )
+        for check, column, severity, name in checks
+    ])))
 
 
 def quality_report(raw: DataFrame, factors: DataFrame, staging: DataFrame,
@@ -85,32 +75,24 @@ def quality_report(raw: DataFrame, factors: DataFrame, staging: DataFrame,
     applied, as declared, so it reports unknown fuels only via
     :func:`check_imputation`.
     """
-    parts = [
-        _not_null_rows("raw", raw, ["period", "respondent"]),
-        _rows("factors", "unique", ["fuel_type_name"], check_unique(factors, "fuel_type_name")),
-        _not_null_rows("factors", factors, ["fuel_type_name", "emissions_factor_gco2_per_kwh"]),
-        _rows("staging", "unique", ["energy_data_id"], check_unique(staging, "energy_data_id")),
-        _not_null_rows("staging", staging, [
-            "energy_data_id", "period_utc", "respondent", "fuel_type", "generation_mw",
-        ]),
-        _rows("staging", "unique_combination", ["period_utc", "respondent", "fuel_type"],
-              check_unique_combination(staging, ["period_utc", "respondent", "fuel_type"])),
-        _rows("emissions", "unique", ["energy_data_id"],
-              check_unique(emissions, "energy_data_id")),
-        _not_null_rows("emissions", emissions, [
-            "energy_data_id", "period_utc", "respondent", "fuel_type", "fuel_type_name",
-            "co2_grams", "emissions_factor_gco2_per_kwh",
-        ], {"emissions_factor_gco2_per_kwh": WARN}),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def blocking_failures(report: DataFrame) -> DataFrame:
-    """Rows of a quality report that must stop publishing (failed error checks)."""
-    return report.where((F.col("severity") == ERROR) & (F.col("failures") > 0))
+    reading = ["period_utc", "respondent", "fuel_type"]
+    factor = "emissions_factor_gco2_per_kwh"
+    combination = check_unique_combination(staging, reading).select(
+        F.lit("staging").alias("relation"), F.lit("unique_combination").alias("check_name"),
+        F.lit(",".join(reading)).alias("columns"), F.lit(ERROR).alias("severity"), "failures",
+    )
+    report = (
+        _declared("raw", raw, ["period", "respondent"])
+        .unionByName(_declared("factors", factors, ["fuel_type_name", factor], "fuel_type_name"))
+        .unionByName(_declared("staging", staging, ["energy_data_id", *reading, "generation_mw"], "energy_data_id"))
+        .unionByName(combination)
+        .unionByName(_declared(
+            "emissions", emissions, ["energy_data_id", *reading, "fuel_type_name", "co2_grams", factor],
+            "energy_data_id", warn=(factor,),
+        ))
+    )
+    failed = F.when(F.col("severity") == ERROR, "fail").otherwise("warn")
+    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(failed))
 
 
 def check_freshness(raw: DataFrame, now: dt.datetime, warn_hours: float = 12,

@@ -19,6 +19,7 @@ from gridlens.operators import feed as fd
 from gridlens.operators.upsert import as_state, merge_state
 from gridlens.plans.store import DateVersionedTable
 from gridlens.schemas import BUSINESS_COLUMNS, RAW_COLUMNS
+from gridlens.session import new_run_dir
 
 RAW_STATE_SCHEMA = T.StructType(schemas.GENERATION_RAW.fields + [
     T.StructField("_order", T.StructType([
@@ -149,6 +150,13 @@ def ingest_pull(table: DateVersionedTable, feed: DataFrame, runs: DataFrame, run
     return report
 
 
+def by_pull(feed: DataFrame) -> DataFrame:
+    """The archive laid out with a folder for each pull, so that loading one reads only its own files."""
+    path = new_run_dir(feed.sparkSession, "feed-by-pull")
+    feed.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(path)
+    return feed.sparkSession.read.schema(feed.schema).parquet(path).select(*feed.columns)
+
+
 def archived_ok_pulls(feed: DataFrame, runs: DataFrame) -> list[int]:
     """Run ids of ``ok`` pulls present in the archive, in arrival order (a small list)."""
     present = feed.select("run_id").distinct()

@@ -10,7 +10,7 @@ from gridlens.operators import marts, quality
 from gridlens.operators.emissions import row_emissions
 from gridlens.operators.staging import stage_generation
 from gridlens.plans.store import DateVersionedTable
-from gridlens.sources.factors import load_factors
+from gridlens.sources.factors import load_factors, unchecked_factors
 
 
 class PublishBlocked(RuntimeError):
@@ -47,13 +47,13 @@ def publish_marts(spark: SparkSession, raw: DataFrame, factor_df: DataFrame, roo
     not block). The marts are then built from the written emissions table,
     so the raw scan and factor join run once for all three marts.
     """
-    factors = load_factors(factor_df)
     staging = stage_generation(raw)
-    emissions = row_emissions(staging, factors)
-    report = quality.quality_report(raw, factor_df, staging, emissions).collect()
+    as_given = row_emissions(staging, unchecked_factors(factor_df))
+    report = quality.quality_report(raw, factor_df, staging, as_given).collect()
     blocking = [r for r in report if r["severity"] == quality.ERROR and r["failures"] > 0]
     if blocking:
         raise PublishBlocked(blocking)
+    emissions = row_emissions(staging, load_factors(factor_df))
     tables: dict[str, DateVersionedTable] = {}
     st = _table(spark, root, "staging", staging)
     days = st.days_in(staging)

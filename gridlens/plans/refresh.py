@@ -94,6 +94,7 @@ def end_to_end_refresh(spark: SparkSession, raw: DataFrame, feed: DataFrame, run
     """Replay all archived pulls into the stored raw table, then check and publish."""
     raw_tbl = loads.bootstrap(loads.raw_table(spark, root), raw)
     replay = loads.replay_pulls(raw_tbl, feed, runs)
+    loads.write_reports(spark, root, replay.applied + replay.rejected)
     published = publish_marts(spark, loads.current_raw(raw_tbl), factor_df,
                               f"{root.rstrip('/')}/marts")
     return replay, published

@@ -64,6 +64,16 @@ LANDING_PAGES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+API_RESPONSES = T.StructType([
+    T.StructField("read_id", T.LongType()),
+    T.StructField("req_start", T.StringType()),
+    T.StructField("req_end", T.StringType()),
+    T.StructField("req_offset", T.IntegerType()),
+    T.StructField("req_length", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 GRID_DEMAND = T.StructType([
     T.StructField("period", T.TimestampNTZType()),
     T.StructField("respondent", T.StringType()),

@@ -49,6 +49,24 @@ class FactorTable:
         )
 
 
+def _typed(factors: DataFrame) -> DataFrame:
+    return factors.select(
+        F.col("fuel_type_name").cast("string").alias("fuel_type_name"),
+        F.col("emissions_factor_gco2_per_kwh").cast(schemas.FACTOR_TYPE)
+        .alias("emissions_factor_gco2_per_kwh"),
+    )
+
+
+def unchecked_factors(factors: DataFrame) -> FactorTable:
+    """The factor table as it is, for checks that report its faults instead of failing."""
+    df = _typed(factors)
+    is_default = F.col("fuel_type_name") == F.lit(DEFAULT_FUEL)
+    found = df.agg(
+        F.count("*"), F.max(F.when(is_default, F.col("emissions_factor_gco2_per_kwh")))
+    ).first()
+    return FactorTable(df, found[1], int(found[0]))
+
+
 def load_factors(factors: DataFrame) -> FactorTable:
     """Validate a factor table and return it with its default factor.
 
@@ -57,11 +75,7 @@ def load_factors(factors: DataFrame) -> FactorTable:
     exactly ``Other``. Zero factors are valid. One aggregate, one small row to
     the driver.
     """
-    df = factors.select(
-        F.col("fuel_type_name").cast("string").alias("fuel_type_name"),
-        F.col("emissions_factor_gco2_per_kwh").cast(schemas.FACTOR_TYPE)
-        .alias("emissions_factor_gco2_per_kwh"),
-    )
+    df = _typed(factors)
     is_default = F.col("fuel_type_name") == F.lit(DEFAULT_FUEL)
     stats = df.agg(
         F.count(F.lit(1)).alias("rows"),

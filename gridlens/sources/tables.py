@@ -47,6 +47,10 @@ def landing_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_typed(spark, table_path(folder, "landing_pages"), schemas.LANDING_PAGES)
 
 
+def api_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_typed(spark, table_path(folder, "api_responses"), schemas.API_RESPONSES)
+
+
 def grid_demand(spark: SparkSession, folder: str) -> DataFrame:
     return read_typed(spark, table_path(folder, "grid_demand"), schemas.GRID_DEMAND)
 
