@@ -5,6 +5,9 @@ them (their anchor). Documents are dealt into groups by id; anchors that more
 than one document holds lead the text around them to a common task, which builds
 a run-length index of those pieces and streams matching statistics through it.
 Copies collapse inside each group first, so no task sees every copy of a passage.
+Text around an anchor that very many documents hold stays in its own group: an index
+there reduces it to distinct strings with their smallest document id, and only those
+smallest ids are compared between groups.
 """
 
 from __future__ import annotations
@@ -17,20 +20,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.llm.common import text_bytes
-from gridlens.llm.run_index import END, earliest_owner
+from gridlens.llm.run_index import END, earliest_owner, eight_symbols, join_pieces
 
 GRAM = 24  # long enough to be rare by chance, short enough to leave room for a choice
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)  # one for 8 bytes
 GROUP_BYTES = 8 << 20  # text handled by one task at a time
 PARTS = 4  # groups of pieces for each group of documents, as an index takes more memory than text
 BLOCK = 256  # neighbouring anchors within so many bytes travel together
+CROWD = 2048  # places of an anchor from which on the text around it isn't led to one task
+CROWDED = np.int64(1 << 62)  # marks the keys of such anchors
 STRIDE = 1 << 17
 LOW = np.uint64(STRIDE - 1)
 
 ANCHORS = "hash_group int, home int, ids binary, blocks binary, shared binary"
 HITS = "home int, ids binary, keys binary"
-PIECES = "piece_group int, home int, owners binary, rows binary, starts binary, sizes binary, content binary"
-SPANS = "home int, rows binary, starts binary, sizes binary"
+SPANS = "kind int, home int, owners binary, rows binary, starts binary, sizes binary, content binary"
+PIECES = f"piece_group int, {SPANS}"
+# Kinds of rows: spans to cut, text to index, spans to judge by their strings, and strings with their smallest ids.
+CUT, INDEX, JUDGE, STRINGS = range(4)
 
 
 def _documents(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
@@ -100,6 +107,27 @@ def _unpack(table: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
 
+def _kind(table: pa.Table, kind: int) -> pa.Table:
+    return table.filter(pc.equal(table["kind"], kind))
+
+
+def _shares(sizes: np.ndarray, most: int) -> list[np.ndarray]:
+    """Row numbers in runs of about ``most`` bytes."""
+    share = np.cumsum(sizes) // most
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(share)) + 1) if len(sizes) else []
+
+
+def _string_keys(text: np.ndarray, at: np.ndarray, span: int) -> np.ndarray:
+    """128-bit keys of the ``span``-symbol strings at the given places."""
+    words = eight_symbols(text)
+    keys = np.zeros((len(at), 2), np.uint64)
+    for shift in sorted({*range(0, span - 8, 8), span - 8}):
+        keys ^= words[at + shift][:, None]
+        keys *= FACTORS[:2]
+        keys ^= keys >> np.uint64(31)
+    return keys.view("S16").ravel()
+
+
 def _group_anchors(span: int, groups: int):
     """Each group's distinct anchors, dealt by their ids."""
 
@@ -111,7 +139,8 @@ def _group_anchors(span: int, groups: int):
         anchor, row, place = anchor[order], row[order], place[order]
         heads = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])[: len(anchor)])
         tails = np.append(heads[1:], len(anchor))[: len(heads)] - 1
-        shared = row[heads] != row[tails]
+        # 0 for an anchor of a single document, otherwise the number of binary digits of its count.
+        shared = np.where(row[heads] != row[tails], np.frexp(tails - heads + 1.0)[1], 0).astype(np.uint8)
         ids = anchor[heads]
         parts = _split(
             (ids % np.uint64(groups)).astype(np.int64),
@@ -126,32 +155,39 @@ def _group_anchors(span: int, groups: int):
     return run
 
 
-def _repeated_anchors(table: pa.Table) -> pa.Table:
+def _repeated_anchors(crowd: int):
     """Anchors of more than one document, with one key each, sent back to their groups."""
-    table = table.sort_by("home")
-    group = table["hash_group"][0].as_py()
-    ids = _unpack(table, "ids", "<u4")
-    counts = pc.binary_length(table["ids"]).to_numpy() // 4
-    homes = np.repeat(table["home"].to_numpy(), counts)
-    order = np.argsort(ids, kind="stable")
-    sorted_ids = ids[order]
-    heads = np.flatnonzero(np.diff(sorted_ids.astype(np.int64), prepend=-1))
-    sizes = np.diff(np.append(heads, len(ids)))
-    shared = np.add.reduceat(_unpack(table, "shared", bool)[order].astype(np.int64), heads)
-    keep = np.repeat((sizes > 1) | (shared > 0), sizes)
-    first = order[heads]
-    keys = (homes[first].astype(np.int64) << 32) | _unpack(table, "blocks", "<u4")[first]
-    keys = np.repeat(keys, sizes)[keep]
-    order = order[keep]
-    whole = (ids[order].astype(np.uint64) << np.uint64(32)) | np.uint64(group)
-    return _table([(h, i.tobytes(), k.tobytes()) for h, (i, k) in _split(homes[order], whole, keys)], HITS)
-
-
-def _pieces(span: int, groups: int):
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("home")
+        group = table["hash_group"][0].as_py()
+        ids = _unpack(table, "ids", "<u4")
+        counts = pc.binary_length(table["ids"]).to_numpy() // 4
+        homes = np.repeat(table["home"].to_numpy(), counts)
+        order = np.argsort(ids, kind="stable")
+        sorted_ids = ids[order]
+        heads = np.flatnonzero(np.diff(sorted_ids.astype(np.int64), prepend=-1))
+        sizes = np.diff(np.append(heads, len(ids)))
+        shared = _unpack(table, "shared", np.uint8)[order].astype(np.int64)
+        places = np.add.reduceat(1 << shared, heads)
+        shared = np.add.reduceat(shared, heads)
+        keep = np.repeat((sizes > 1) | (shared > 0), sizes)
+        first = order[heads]
+        keys = (homes[first].astype(np.int64) << 32) | _unpack(table, "blocks", "<u4")[first]
+        keys = np.repeat(np.where(places > crowd, keys | CROWDED, keys), sizes)[keep]
+        order = order[keep]
+        whole = (ids[order].astype(np.uint64) << np.uint64(32)) | np.uint64(group)
+        return _table([(h, i.tobytes(), k.tobytes()) for h, (i, k) in _split(homes[order], whole, keys)], HITS)
+
+    return run
+
+
+def _pieces(span: int, groups: int, share_bytes: int):
     """The text around repeated anchors, dealt by the anchors' keys.
 
     Of equal pieces in a group only those of the smallest document id are
-    compared further; the later ones are repeats whatever the rest holds.
+    compared further; the later ones are repeats whatever the rest holds. Around
+    crowded anchors the group sends the smallest id of each string, not the text.
     """
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table, hits: pa.Table) -> pa.Table:
@@ -182,28 +218,52 @@ def _pieces(span: int, groups: int):
         settled = owner > owner[first]
         home = key[0].as_py()
         spread = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)).astype(np.int64) % (PARTS * groups)
+        crowded = keys >= CROWDED
         rows = []
-        for done in (False, True):
-            chosen = np.flatnonzero(settled == done)
-            group = np.full(len(chosen), home % groups) if done else spread[chosen]
+        for kind, those in ((CUT, settled), (INDEX, ~settled & ~crowded), (JUDGE, ~settled & crowded)):
+            chosen = np.flatnonzero(those)
+            group = spread[chosen] if kind == INDEX else np.full(len(chosen), home % groups)
             for g, (part,) in _split(group, chosen):
                 r = row[part]
                 rows.append((
-                    g, home, b"" if done else owner[part].astype(np.int64).tobytes(), r.astype(np.int64).tobytes(),
-                    (start[part] - starts[r]).tobytes(), (end[part] - start[part]).tobytes(),
-                    b"" if done else b"".join([content[i] for i in part.tolist()]),
+                    g, kind, home, owner[part].astype(np.int64).tobytes() if kind == INDEX else b"",
+                    r.astype(np.int64).tobytes(), (start[part] - starts[r]).tobytes(), (end[part] - start[part]).tobytes(),
+                    b"".join([content[i] for i in part.tolist()]) if kind == INDEX else b"",
                 ))
+        # The last chosen are those to judge.
+        for share in _shares((end - start)[chosen], share_bytes):
+            part = chosen[share]
+            around, earliest = earliest_owner([content[i] for i in part.tolist()], owner[part].astype(np.int64), span)
+            at = np.flatnonzero(earliest < np.iinfo(np.int64).max)
+            strings, one = np.unique(_string_keys(around, at, span), return_index=True)
+            group = (strings.view(np.uint64)[::2] % np.uint64(PARTS * groups)).astype(np.int64)
+            for g, (s, o) in _split(group, strings, earliest[at[one]]):
+                rows.append((g, STRINGS, home, o.tobytes(), b"", b"", b"", s.tobytes()))
         return _table(rows, PIECES)
 
     return run
 
 
+def _smallest_ids(table: pa.Table) -> pa.Table:
+    """The smallest id that any group has for each string, sent back to all groups that hold it."""
+    strings, owners = _unpack(table, "content", "S16"), _unpack(table, "owners", np.int64)
+    homes = np.repeat(table["home"].to_numpy(), pc.binary_length(table["owners"]).to_numpy() // 8)
+    distinct, number = np.unique(strings, return_inverse=True)
+    least = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(least, number, owners)
+    return _table(
+        [(STRINGS, h, o.tobytes(), b"", b"", b"", s.tobytes()) for h, (o, s) in _split(homes, least[number], strings)],
+        SPANS,
+    )
+
+
 def _repeated_spans(span: int):
     """Runs of bytes covered by strings that a smaller document id also holds."""
 
     def run(table: pa.Table) -> pa.Table:
-        done = pc.equal(pc.binary_length(table["content"]), 0)
-        settled, table = table.filter(done).select(["home", "rows", "starts", "sizes"]), table.filter(pc.invert(done))
+        table = table.drop_columns("piece_group")
+        settled = pa.concat_tables([_kind(table, CUT), _kind(table, JUDGE), _smallest_ids(_kind(table, STRINGS))])
+        table = _kind(table, INDEX)
         if not table.num_rows:
             return settled
         owners, rows, starts, sizes = (_unpack(table, c, np.int64) for c in ("owners", "rows", "starts", "sizes"))
@@ -241,25 +301,46 @@ def _repeated_spans(span: int):
         out_size = np.concatenate([sizes[later], (run_end - run_start)[run_no]])
         found = _table(
             [
-                (h, r.tobytes(), s.tobytes(), n.tobytes())
+                (CUT, h, b"", r.tobytes(), s.tobytes(), n.tobytes(), b"")
                 for h, (r, s, n) in _split(homes[out_item], rows[out_item], out_start, out_size)
             ],
             SPANS,
         )
-        return pa.concat_tables([settled.cast(found.schema), found])
+        return pa.concat_tables([settled, found])
 
     return run
 
 
-def _without_spans(schema: pa.Schema):
+def _judged(spans: pa.Table, text: np.ndarray, starts: np.ndarray, ids: np.ndarray, span: int, share_bytes: int):
+    """Places of the strings in the spans to judge that a smaller document id also holds."""
+    known = _kind(spans, STRINGS)
+    strings, one = np.unique(_unpack(known, "content", "S16"), return_index=True)
+    least = _unpack(known, "owners", np.int64)[one]
+    rows, at, sizes = (_unpack(_kind(spans, JUDGE), c, np.int64) for c in ("rows", "starts", "sizes"))
+    at = starts[rows] + at
+    for share in _shares(sizes, share_bytes):
+        begin, size = at[share], sizes[share]
+        around = join_pieces([text[a : a + n].tobytes() for a, n in zip(begin.tolist(), size.tolist(), strict=True)])
+        whole = size - span + 1
+        item = np.repeat(np.arange(len(share)), whole)
+        inside = np.arange(len(item)) - np.repeat(np.cumsum(whole) - whole, whole)
+        keys = _string_keys(around, (np.cumsum(size + 1) - size - 1)[item] + inside, span)
+        earlier = least[np.searchsorted(strings, keys)] < ids[rows[share]][item]
+        yield (begin[item] + inside)[earlier]
+
+
+def _without_spans(schema: pa.Schema, span: int, share_bytes: int):
     """Each document's bytes without the repeated ones, with the runs removed."""
 
     def run(table: pa.Table, spans: pa.Table) -> pa.Table:
         table, text, starts, ends = _documents(table)
-        rows, at, sizes = (_unpack(spans, c, np.int64) for c in ("rows", "starts", "sizes"))
+        rows, at, sizes = (_unpack(_kind(spans, CUT), c, np.int64) for c in ("rows", "starts", "sizes"))
         edge = np.zeros(len(text) + 1, np.int32)
         np.add.at(edge, starts[rows] + at, 1)
         np.add.at(edge, starts[rows] + at + sizes, -1)
+        for places in _judged(spans, text, starts, table["id"].to_numpy(), span, share_bytes):
+            np.add.at(edge, places, 1)
+            np.add.at(edge, places + span, -1)
         covered = np.cumsum(edge[:-1]) > 0
         first = covered.copy()
         first[1:] &= ~covered[:-1]
@@ -296,6 +377,7 @@ def remove_repeats(
     if span <= GRAM:
         raise ValueError(f"span must be over {GRAM} bytes")
     groups = text_bytes(docs, text_col) // group_bytes + 1
+    share_bytes = group_bytes // PARTS
     dealt = docs.select(
         F.pmod(F.xxhash64(id_col), F.lit(groups)).cast("int").alias("home"),
         F.col(id_col).cast("long").alias("id"),
@@ -304,8 +386,8 @@ def remove_repeats(
     )
     homes = dealt.groupBy("home")
     anchors = homes.applyInArrow(_group_anchors(span, groups), ANCHORS)
-    hits = anchors.groupBy("hash_group").applyInArrow(_repeated_anchors, HITS)
-    pieces = homes.cogroup(hits.groupBy("home")).applyInArrow(_pieces(span, groups), PIECES)
+    hits = anchors.groupBy("hash_group").applyInArrow(_repeated_anchors(CROWD), HITS)
+    pieces = homes.cogroup(hits.groupBy("home")).applyInArrow(_pieces(span, groups, share_bytes), PIECES)
     spans = pieces.groupBy("piece_group").applyInArrow(_repeated_spans(span), SPANS)
     out = T.StructType([
         dealt.schema["rest"], T.StructField("kept", T.BinaryType()),
@@ -313,6 +395,6 @@ def remove_repeats(
     ])
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    cut = homes.cogroup(spans.groupBy("home")).applyInArrow(_without_spans(to_arrow_schema(out)), out)
+    cut = homes.cogroup(spans.groupBy("home")).applyInArrow(_without_spans(to_arrow_schema(out), span, share_bytes), out)
     made = [f.name for f in out.fields[1:]]
     return cut.select(*[F.col("rest")[c].alias(c) for c in docs.columns if c not in (text_col, *made)], *made)

@@ -31,7 +31,7 @@ def _ends_after(text: np.ndarray) -> np.ndarray:
     return (np.repeat(ends, sizes) - np.arange(len(text))).astype(np.int32)
 
 
-def _eight_symbols(text: np.ndarray) -> np.ndarray:
+def eight_symbols(text: np.ndarray) -> np.ndarray:
     """The eight symbols from each position on, as one comparable number."""
     padded = np.concatenate([text, np.zeros(8, np.uint8)])
     words = np.empty(len(text), np.uint64)
@@ -183,7 +183,7 @@ def earliest_owner(
     none = np.iinfo(np.int64).max
     text = join_pieces(pieces)
     left = _ends_after(text)
-    words = _eight_symbols(text)
+    words = eight_symbols(text)
     order = suffix_order(text, left, words)
     index = RunIndex.build(text, order)
     # Suffixes that share their first `size` symbols are neighbours in the order.

@@ -40,8 +40,10 @@ def _cut(rows, span):
         yield number, kept, len(data), sum(gone), bytes(gone).replace(b"\0", b" ").split().__len__()
 
 
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 2, 12])
 @pytest.mark.parametrize("group_bytes", [1 << 24, 2000])
-def test_repeats_match_brute_force(spark, group_bytes):
+def test_repeats_match_brute_force(spark, monkeypatch, group_bytes, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     rows = _texts()
     got = repeats.remove_repeats(spark.createDataFrame(rows, DOCS), span=50, group_bytes=group_bytes)
     assert got.columns == ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"]
@@ -50,6 +52,30 @@ def test_repeats_match_brute_force(spark, group_bytes):
     assert sum(r[3] for r in found) > 0
 
 
+def test_a_passage_of_all_documents_is_not_led_to_one_task(spark, monkeypatch, tmp_path):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=30))
+    passage = word() + word() + word()
+    rows = [(i, f"{word()} {passage} {word()}", "") for i in range(3000)]
+    indexed = repeats._repeated_spans
+
+    def logged(span):
+        run = indexed(span)
+
+        def count(table):
+            (tmp_path / str(table["piece_group"][0])).write_text(str(sum(len(c.as_py()) for c in table["content"])))
+            return run(table)
+
+        return count
+
+    monkeypatch.setattr(repeats, "_repeated_spans", logged)
+    monkeypatch.setattr(repeats, "CROWD", 200)
+    got = repeats.remove_repeats(spark.createDataFrame(rows, DOCS), group_bytes=60_000).collect()
+    assert sorted((r[0], bytes(r[1]), *r[2:]) for r in got) == sorted(_cut(rows, 50))
+    sizes = [int(f.read_text()) for f in tmp_path.iterdir()]
+    assert len(sizes) > 20 and max(sizes) < 3 * sum(sizes) / len(sizes)
+
+
 def test_repeats_of_nothing(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
 
@@ -59,7 +85,7 @@ def test_matching_statistics_match_brute_force():
     for _ in range(40):
         pieces = [bytes(rng.choices(b"ab\0", k=rng.randint(0, 20))) for _ in range(5)]
         text = run_index.join_pieces(pieces)
-        order = run_index.suffix_order(text, run_index._ends_after(text), run_index._eight_symbols(text))
+        order = run_index.suffix_order(text, run_index._ends_after(text), run_index.eight_symbols(text))
         index = run_index.RunIndex.build(text, order)
         pattern = bytes(rng.choices(b"abc", k=15))
         lengths, _, _ = index.matching_statistics(run_index.join_pieces([pattern]))
