@@ -19,6 +19,9 @@ from pyspark.sql.window import Window
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 CHUNK = 16_384  # bytes compressed at once, so that long texts don't become their own dictionary
+# Letters without a language save less than this against the runner-up; of labelled texts whose
+# language was told rightly, one in 200 does.
+MIN_MARGIN = 0.015
 # Short matches count, as word endings tell languages apart.
 SETTINGS = {
     "window_log": 17, "chain_log": 15, "hash_log": 16, "search_log": 3, "min_match": 4,
@@ -53,7 +56,7 @@ def learn_dictionaries(
 
 
 def identify_language(
-    docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.0,
+    docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """(id, lang_pred, score, rejected) of every document, from its text alone.

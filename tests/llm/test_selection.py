@@ -122,3 +122,17 @@ def test_languages_are_told_apart(spark):
     assert [got[i]["lang_pred"] for i in range(40)] == ["aa", "bb"] * 20
     assert all(got[i]["lang_pred"] == "und" and got[i]["rejected"] and got[i]["score"] == 0 for i in (100, 101, 102))
     assert all(0 <= r["score"] <= 1 for r in got.values())
+
+
+def test_letters_without_a_language_are_rejected(spark):
+    rng = random.Random(4)
+    word = lambda letters: "".join(rng.choices(letters, k=rng.randint(2, 10)))
+    known = {name: [word(letters) for _ in range(400)] for name, letters in (("aa", "aeikmnorstu"), ("bb", "abdeghilnowz"))}
+    write = lambda name, n: " ".join(rng.choices(known[name], k=n))
+    learned = language.learn_dictionaries(
+        spark.createDataFrame([(i, write(name, 80), None, name, "") for i, name in enumerate(["aa", "bb"] * 40)], DOCS)
+    )
+    texts = [" ".join(word("abcdefghijklmnopqrstuvwxyz") for _ in range(400)) for _ in range(20)]
+    texts += [write(name, n) for n in (8, 80, 5000) for name in known]
+    judged = language.identify_language(_docs(spark, texts, lang=None), learned)
+    assert {r["doc_id"]: r["rejected"] for r in judged.collect()} == {i: i < 20 for i in range(26)}
