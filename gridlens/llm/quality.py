@@ -18,6 +18,7 @@ COMMON_WORDS = {
     "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est"),
 }
 COMMON = sorted({w for group in COMMON_WORDS.values() for w in group})
+FIRST_CODE = ord("0")
 CLASSES = ("[A-Z]+", "[0-9]+", r"[!-/:-@\[-`{-~]+")  # capitals, digits, punctuation; then blanks and the rest
 
 
@@ -61,16 +62,18 @@ def repeated_words(tokens: Column, doublings: int = 3) -> Column:
 def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Counts that the rules need, and histograms of character classes and common words.
 
-    The latter counts the common words of each language and all others; a word that two
-    languages share counts for both.
+    The latter has one bin for each common word and one for all others.
     """
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.coalesce(text_col, F.lit("")).alias("body")
     ).withColumn("tokens", words(F.col("body")))
     without = lambda pattern: F.length("body") - F.length(F.regexp_replace("body", pattern, ""))
     lines = F.filter(F.split("body", "\n"), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
-    rows = rows.withColumn("found", F.filter("tokens", lambda w: w.isin(COMMON)))
-    of = lambda language: F.size(F.filter("found", lambda w: w.isin(list(COMMON_WORDS[language]))))
+    # One character for each common word found, so that counting a word means counting a character.
+    common = F.array(*[F.lit(w) for w in COMMON])
+    codes = F.transform(F.filter("tokens", lambda w: w.isin(COMMON)), lambda w: F.char(F.array_position(common, w) + FIRST_CODE - 1))
+    rows = rows.withColumn("found", F.array_join(codes, ""))
+    count = lambda i: F.length("found") - F.length(F.replace("found", F.lit(chr(FIRST_CODE + i)), F.lit("")))
     rows = rows.select(
         "id", "lang", F.length("body").alias("n_chars"), F.size("tokens").cast("long").alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
@@ -78,11 +81,11 @@ def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("tokens")).alias("n_repeat_words"),
         F.array(*[without(c) for c in CLASSES]).alias("classes"), "found",
-        F.array(*[of(language) for language in sorted(COMMON_WORDS)]).alias("common"),
+        F.array(*[count(i) for i in range(len(COMMON))]).alias("common"),
     )
     blanks = F.col("n_chars") - F.col("word_chars").cast("int")
     named = F.aggregate("classes", blanks, lambda a, b: a + b)
-    other_words = F.col("n_words").cast("int") - F.size("found")
+    other_words = F.col("n_words").cast("int") - F.length("found")
     return rows.withColumn("classes", F.concat("classes", F.array(blanks, F.col("n_chars") - named))).withColumn(
         "common", F.concat("common", F.array(other_words))
     ).drop("found")
@@ -101,7 +104,7 @@ def _distance(counts: Column, reference: list[float]) -> Column:
 
 
 def judge_quality(
-    docs: DataFrame, max_class_distance: float = 0.25, max_word_distance: float = 0.28, least_words: int = 50,
+    docs: DataFrame, max_class_distance: float = 0.25, max_word_distance: float = 0.27, least_words: int = 50,
     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
 ) -> DataFrame:
     """Counts and verdict of every text: (id, n_words, ..., base_failed, kept).
@@ -113,7 +116,7 @@ def judge_quality(
     ones say too little and stay. Null texts count as empty.
     """
     features = stored(text_features(docs, id_col, text_col, lang_col), "features")
-    sizes = {"classes": len(CLASSES) + 2, "common": len(COMMON_WORDS) + 1}
+    sizes = {"classes": len(CLASSES) + 2, "common": len(COMMON) + 1}
     sums = [F.array(*[F.sum(F.col(c)[i]) for i in range(n)]).alias(c) for c, n in sizes.items()]
     references = features.filter("lang IS NOT NULL AND n_words > 0").groupBy("lang").agg(*sums).collect()
     distances = {}

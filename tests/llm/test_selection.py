@@ -91,6 +91,20 @@ def test_quality_keeps_prose_and_drops_signs(spark):
     assert kept == {i: i < 60 for i in range(61)}
 
 
+def test_quality_tells_which_common_words_stand_in_a_text(spark):
+    rng = random.Random(10)
+    common = quality.COMMON_WORDS["en"]
+    write = lambda known: " ".join(
+        rng.choice(known) if rng.random() < 0.4 else "".join(rng.choices("aeinorst", k=6)) for _ in range(300)
+    )
+    docs = _docs(spark, [write(common) for _ in range(60)] + [write(["the"])])
+    counts = quality.text_features(docs).orderBy("id").first()["common"]
+    words = docs.first()["text"].split()
+    assert counts == [*[words.count(w) for w in quality.COMMON], sum(w not in quality.COMMON for w in words)]
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge_quality(docs).collect()}
+    assert kept == {i: i < 60 for i in range(61)}
+
+
 def test_url_rules(spark):
     cases = {
         "http://ORG/x": ("org", "/x", "org/", "allow"),
