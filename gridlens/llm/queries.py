@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import language, mixing, quality, repeats, simhash, tokens, topk, urls
+from gridlens.llm import alignment, hard_negatives, language, mixing, quality, repeats, simhash, tokens, topk, toxicity, urls
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,7 +19,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
-    """A tokenizer's rank file from ``folder``, by default the one TOKENIZER_DIR names."""
+    """A tokenizer's file from ``folder``, by default the one TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
@@ -81,3 +83,27 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer align in every document."""
+    both = read_vocabulary(name=BYTE_LEVEL), read_vocabulary(name=PIECES)
+    return alignment.align_tokens(_table(spark, folder, "documents"), *both, digest=True).withColumnRenamed("groups", "groups_sha256")
+
+
+def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Five hard negatives for each of the five nearest neighbours of every hundredth vector.
+
+    Every seventh row moves to the next label first, so that labels disagree with vectors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = hard_negatives.labelled_vectors(_table(spark, folder, "embeddings").withColumn("label", label), 256.0)
+    return hard_negatives.mine_negatives(vectors, vectors.filter(F.col("id") % 100 == 0))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document's text is, with classifiers that never saw the held-out labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.learn_toxicity(docs, labels.filter(~held_out()))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
