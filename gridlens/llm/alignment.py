@@ -19,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridlens.llm.common import stored
+from gridlens.llm.tokens import PATTERN
 
 TEXTS = 256  # texts encoded at once
 BATCH_CHARS = 1 << 22  # and their characters, but for a single longer text
+WORD_CHARS = 1 << 22  # characters of words whose ids a task keeps at hand
 BLOCK_DOCS = 1 << 16  # documents under one set of bitmaps, so that positions fit two bytes
 BLOCK_LINKS = 1 << 22  # links from which on a block is closed
 FULL = BLOCK_DOCS // 8  # bytes of an uncompressed bitmap
@@ -72,8 +75,19 @@ def _byte_level(definition: bytes) -> _Side:
     for token, number in vocabulary.items():
         tokens[number] = token.encode() if token in special else bytes(symbols[c] for c in token)
 
+    # Such tokenizers cut a text into words by this pattern and encode each by itself.
+    split, known, held = regex.compile(PATTERN), {}, 0
+
     def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+        nonlocal held
+        words = [split.findall(f" {t}") for t in texts]
+        new = list(set().union(*words) - known.keys())
+        if held + sum(map(len, new)) > WORD_CHARS:
+            known.clear()
+            new, held = list(set().union(*words)), 0
+        held += sum(map(len, new))
+        known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        return [[i for word in found for i in known[word]] for found in words]
 
     return _Side(encode, tokens)
 
