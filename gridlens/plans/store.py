@@ -126,7 +126,7 @@ class DateVersionedTable:
         # Rebalance on the day so adaptive execution writes each day in as few
         # files as its size needs (splitting only a large day), instead of
         # one small file per day from every shuffle partition.
-        has_id = "id" in self.schema.fieldNames()
+        has_id = "id" in self.schema.fieldNames() and bool(dates)  # no rows, nothing to observe
         seen = Observation(f"commit-{folder}")
         if has_id:
             out = out.observe(seen, F.max("id").alias("max_id"))

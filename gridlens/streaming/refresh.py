@@ -8,7 +8,10 @@ per micro-batch in ``foreachBatch``:
 2. valid records are merged into the stored raw table with the same
    order-aware merge as batch loads, rewriting only the days they touch;
 3. the hourly, daily-rollup and fuel-mix marts are recomputed for exactly
-   those days.
+   the hours those records touch; other hours of the same days keep their rows.
+
+Readings of a pull that the run log doesn't know yet wait in a table of their
+own. They are merged once, as soon as the log has the pull, new pages or not.
 
 Because the merge keeps the record with the greatest arrival order and
 every side table is keyed, the result does not depend on batch boundaries,
@@ -19,8 +22,9 @@ stream's progress lives in its checkpoint; the state needs no watermark.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,14 +54,20 @@ class StreamState:
 
     spark: SparkSession
     root: str
+    # One object per table for the whole stream, as each keeps the commit log it has read.
+    tables: dict[str, DateVersionedTable] = field(default_factory=dict, repr=False)
 
     @property
     def raw(self) -> DateVersionedTable:
-        return loads.raw_table(self.spark, self.root)
+        if "raw" not in self.tables:
+            self.tables["raw"] = loads.raw_table(self.spark, self.root)
+        return self.tables["raw"]
 
     def mart(self, name: str, sample: DataFrame) -> DateVersionedTable:
-        return DateVersionedTable(self.spark, f"{self.root}/marts/{name}", sample.schema,
-                                  "period_utc")
+        if name not in self.tables:
+            self.tables[name] = DateVersionedTable(self.spark, f"{self.root}/marts/{name}",
+                                                   sample.schema, "period_utc")
+        return self.tables[name]
 
     @property
     def quarantine_dir(self) -> str:
@@ -65,9 +75,14 @@ class StreamState:
 
     @property
     def waiting_dir(self) -> str:
-        """Valid readings of pulls that the run log didn't know yet."""
+        """Valid readings of pulls that the run log didn't know yet, a folder for each pull."""
         return f"{self.root}/waiting"
 
+    @property
+    def settled_dir(self) -> str:
+        """Pulls whose waiting readings have been merged, or dropped with a failed pull."""
+        return f"{self.root}/settled"
+
     @property
     def page_facts_dir(self) -> str:
         return f"{self.root}/page_facts"
@@ -151,17 +166,64 @@ def record_pages(state: StreamState, pages: DataFrame, batch_id: int) -> DataFra
     return state.spark.read.schema(valid.schema).parquet(f"{state.root}/readings/{folder}")
 
 
-def _logged_readings(state: StreamState, valid: DataFrame, runs: DataFrame) -> DataFrame:
-    """Readings whose pull is logged as ok, those that waited for it included.
+def merge_readings(state: StreamState, readings: DataFrame, factors: FactorTable,
+                   label: str) -> None:
+    """Merge readings (with arrival order) into the raw table and refresh the hours they touch."""
+    table = state.raw
+    readings = readings.select(*fd.ARRIVAL_ORDER, *schemas.BUSINESS_COLUMNS).persist()
+    try:
+        days = table.days_in(readings)
+        if not days:
+            return
+        merged = merge_state(table.read(days), readings, table.max_id())
+        table.commit(merged, days, label=label)
+        hours = readings.select(F.col("period").alias("hour")).distinct()
+        refresh_hours(state, hours, days, factors, label)
+    finally:
+        readings.unpersist()
+
+
+def refresh_hours(state: StreamState, hours: DataFrame, days: list, factors: FactorTable,
+                  label: str) -> None:
+    """Recompute every mart for the given hours of the given days.
 
-    Readings of pulls that the log doesn't know yet are kept for a later batch.
-    Merging a reading again changes nothing, so those that waited can stay.
+    The other hours' rows are carried over as they stand.
     """
-    unknown = valid.join(fd.pull_log(runs).select("run_id"), "run_id", "left_anti")
-    unknown.write.mode("append").parquet(state.waiting_dir)
-    waited = state.spark.read.schema(valid.schema).parquet(state.waiting_dir)
-    both = valid.unionByName(waited).join(fd.ok_pulls(runs), "run_id", "inner")
-    return both.select(*fd.ARRIVAL_ORDER, *schemas.BUSINESS_COLUMNS)
+    raw = loads.current_raw(state.raw, days)
+    touched = raw.join(hours, raw["period"] == hours["hour"], "left_semi")
+    for name, fresh in _marts_for(touched, factors).items():
+        mart = state.mart(name, fresh)
+        rows = mart.read(days)
+        kept = rows.join(hours, rows["period_utc"] == hours["hour"], "left_anti")
+        mart.commit(kept.unionByName(fresh), days, label=label)
+
+
+def release_waiting(state: StreamState, runs: DataFrame, factors: FactorTable) -> list[int]:
+    """Merge the waiting readings of pulls that the run log knows by now, each pull once.
+
+    Readings of pulls logged as failed are let go. Returns the pulls settled. If a run
+    stops before it notes them, the next one merges them again, which changes nothing.
+    """
+    try:
+        waiting = state.spark.read.parquet(state.waiting_dir)
+    except AnalysisException:  # nothing has waited so far
+        return []
+    try:
+        settled = state.spark.read.schema("run_id bigint").parquet(state.settled_dir)
+    except AnalysisException:
+        settled = state.spark.createDataFrame([], "run_id bigint")
+    known = fd.pull_log(runs).select("run_id", "outcome")
+    # Folder names alone tell which pulls wait, at most a few between two entries of the log.
+    pulls = waiting.select(F.col("run_id").cast("bigint")).distinct().join(
+        settled, "run_id", "left_anti").join(known, "run_id").collect()
+    ok = sorted(r["run_id"] for r in pulls if r["outcome"] == fd.OK)
+    if ok:
+        late = waiting.where(F.col("run_id").isin(ok)).withColumn("run_id", F.col("run_id").cast("bigint"))
+        merge_readings(state, late.join(fd.ok_pulls(runs), "run_id"), factors, f"late pulls {ok}")
+    if pulls:
+        state.spark.createDataFrame([(r["run_id"],) for r in pulls], "run_id bigint").write.mode(
+            "append").parquet(state.settled_dir)
+    return sorted(r["run_id"] for r in pulls)
 
 
 def apply_batch(state: StreamState, pages: DataFrame, batch_id: int, runs: DataFrame,
@@ -170,18 +232,16 @@ def apply_batch(state: StreamState, pages: DataFrame, batch_id: int, runs: DataF
 
     A batch replayed after a restart merges its records again, which changes nothing.
     """
-    table = state.raw
-    valid = _logged_readings(state, record_pages(state, pages, batch_id), runs).persist()
+    log = fd.pull_log(runs).persist()  # the log may grow meanwhile; both steps must see the same
     try:
-        days = table.days_in(valid)
-        if not days:
-            return
-        merged = merge_state(table.read(days), valid, table.max_id())
-        table.commit(merged, days, label=f"stream batch {batch_id}")
+        release_waiting(state, log, factors)
+        valid = record_pages(state, pages, batch_id)
+        unknown = valid.join(log, "run_id", "left_anti")
+        if not unknown.isEmpty():
+            unknown.write.mode("append").partitionBy("run_id").parquet(state.waiting_dir)
+        merge_readings(state, valid.join(fd.ok_pulls(log), "run_id"), factors, f"stream batch {batch_id}")
     finally:
-        valid.unpersist()
-    for name, df in _marts_for(loads.current_raw(table, days), factors).items():
-        state.mart(name, df).commit(df, days, label=f"stream batch {batch_id}")
+        log.unpersist()
 
 
 def run_page_stream(state: StreamState, source: DataFrame) -> None:
@@ -207,7 +267,8 @@ def run_stream(spark: SparkSession, state: StreamState, source: DataFrame,
     """Run the landed-page stream until the source is drained (availableNow).
 
     ``runs_reader`` returns the current run log; it is called per batch so a
-    pull logged after the stream started is still ordered correctly.
+    pull logged after the stream started is still ordered correctly. Pulls that
+    were logged late are merged at the end, whether or not pages have landed.
     """
     initialize(state, raw, factors)
 
@@ -215,6 +276,7 @@ def run_stream(spark: SparkSession, state: StreamState, source: DataFrame,
         apply_batch(state, batch, batch_id, runs_reader(), factors)
 
     _drain(state, source, handle)
+    release_waiting(state, runs_reader(), factors)
 
 
 def stream_raw(state: StreamState) -> DataFrame:
