@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import analytics, approx, balance, feed, history, marts, quality, series, slices, trends, upsert
 from gridlens.operators import emissions as em
 from gridlens.operators.staging import stage_generation as _stage
-from gridlens.plans import loads, publish, refresh
+from gridlens.plans import loads, publish, refresh, service_reads
 from gridlens.session import new_run_dir, use_utc
 from gridlens.sources import archive, landing, recorded, tables
 from gridlens.sources import factors as fx
@@ -421,11 +421,13 @@ def upsert_generation(spark: SparkSession, folder: str) -> DataFrame:
     Invalid records, with their reason, and each pull's load metrics are written beside it.
     """
     root = new_run_dir(spark, "upsert")
-    records, runs = _feed(spark, folder), _runs(spark, folder)
-    _written(feed.quarantine_invalid_records(records, runs), f"{root}/quarantine")
-    _written(feed.load_metrics(records, runs), f"{root}/load_metrics")
-    merged = upsert.upsert_generation(_raw(spark, folder), feed.valid_readings(records, runs))
-    return _written(merged, f"{root}/generation_raw")
+    runs = _runs(spark, folder)
+    valid, invalid = loads.check_records(_feed(spark, folder), f"{root}/records")
+    log = feed.pull_log(runs).select("run_id", "run_ts")
+    _written(invalid.join(log, "run_id", "left"), f"{root}/quarantine")
+    _written(feed.load_metrics(valid.select("run_id").union(invalid.select("run_id")), runs), f"{root}/load_metrics")
+    readings = valid.join(feed.ok_pulls(runs), "run_id")
+    return _written(upsert.upsert_generation(_raw(spark, folder), readings), f"{root}/generation_raw")
 
 
 def stamp_identity(spark: SparkSession, folder: str) -> DataFrame:
@@ -484,9 +486,9 @@ def unnest_landing_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     Pages that don't parse are set aside in a table of their own.
     """
-    pages = tables.landing_pages(use_utc(spark), folder)
-    _written(landing.unparseable_pages(pages), new_run_dir(spark, "bad-pages"))
-    return landing.unnest_landing_pages(pages)
+    pages = landing.read_distinct_pages(use_utc(spark), tables.table_path(folder, "landing_pages"))
+    _written(landing.unparseable_pages(pages, distinct=True), new_run_dir(spark, "bad-pages"))
+    return landing.unnest_landing_pages(pages, distinct=True)
 
 
 def landing_page_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,9 +501,17 @@ def read_feed_api(spark: SparkSession, folder: str) -> DataFrame:
 
     How each read ended is written to a table of its own.
     """
-    responses = tables.api_responses(use_utc(spark), folder)
-    _written(recorded.read_outcomes(responses), new_run_dir(spark, "reads"))
-    return recorded.complete_reads(responses)
+    root = new_run_dir(spark, "reads")
+    answers = _written(recorded.parse_answers(tables.api_responses(use_utc(spark), folder)), f"{root}/answers")
+    return recorded.complete_reads(answers, _written(recorded.read_outcomes(answers), f"{root}/reads"))
+
+
+def load_service_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after every complete read of the data service has been loaded into it."""
+    root = new_run_dir(spark, "service-reads")
+    table = loads.bootstrap(loads.raw_table(spark, root), _raw(spark, folder))
+    service_reads.load_service_reads(table, tables.api_responses(spark, folder), root)
+    return loads.current_raw(table)
 
 
 # --- jobs that write (into a fresh folder under spark.checkpoint.dir) -------

@@ -150,6 +150,21 @@ def ingest_pull(table: DateVersionedTable, feed: DataFrame, runs: DataFrame, run
     return report
 
 
+def check_records(feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed valid readings, and invalid records as received with their reason.
+
+    The records are parsed and checked in one pass, which writes both kinds under ``path``.
+    """
+    typed = fd.typed_records(feed).withColumn("valid", F.col("reason").isNull())
+    # Valid records need their texts no longer.
+    text = lambda name: F.when(~F.col("valid"), F.col(name)).alias(name)
+    rest = [c for c in typed.columns if c not in ("period", "value")]
+    typed.select(text("period"), text("value"), *rest).write.partitionBy("valid").parquet(path)
+    records = feed.sparkSession.read.schema(typed.schema).parquet(path)
+    invalid = records.where(~F.col("valid")).select(*feed.columns, "reason")
+    return fd.typed_valid(records.where(F.col("valid"))), invalid
+
+
 def by_pull(feed: DataFrame) -> DataFrame:
     """The archive laid out with a folder for each pull, so that loading one reads only its own files."""
     path = new_run_dir(feed.sparkSession, "feed-by-pull")

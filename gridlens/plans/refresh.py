@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import marts
 from gridlens.operators.emissions import row_emissions
-from gridlens.operators.slices import snapshot
 from gridlens.operators.staging import stage_generation
 from gridlens.plans import loads
 from gridlens.plans.publish import Published, publish_marts
 from gridlens.plans.store import DateVersionedTable
+from gridlens.schemas import BUSINESS_COLUMNS
 from gridlens.sources.factors import FactorTable
 
 
@@ -65,28 +65,49 @@ class AuditResult:
         return self.only_before == 0 and self.only_after == 0
 
 
+def day_contents(table: DateVersionedTable, version: int) -> DataFrame:
+    """Per UTC day of a committed version: its rows, and a hash of what they say in any order.
+
+    Two sums of independent row hashes are as good as a comparison of sorted rows, count
+    repeated rows as often as they occur, and combine before the shuffle.
+    """
+    rows = table.read(version=version).select(*BUSINESS_COLUMNS)
+    mark = lambda seed: F.sum(F.xxhash64(F.lit(seed), *BUSINESS_COLUMNS).cast("decimal(38,0)"))
+    return rows.groupBy(F.to_date("period").alias("day")).agg(
+        F.count("*").alias("rows"), F.struct(mark(0).alias("a"), mark(1).alias("b")).alias("content")
+    )
+
+
+def compare_versions(table: DateVersionedTable, before: int, after: int) -> AuditResult:
+    """How the business content of two committed versions differs, with multiplicity.
+
+    Days of equal content are neither copied nor compared row by row.
+    """
+    old, new = (day_contents(table, v).select("day", F.col("rows").alias(f"rows_{n}"), F.col("content").alias(n))
+                for v, n in ((before, "old"), (after, "new")))
+    days = old.join(new, "day", "full").select(
+        "day", "rows_old", "rows_new", F.col("old").eqNullSafe(F.col("new")).alias("same")
+    ).collect()  # one row a day
+    changed = [r["day"] for r in days if not r["same"]]
+    one, other = (table.read(changed, v).select(*BUSINESS_COLUMNS) for v in (before, after))
+    return AuditResult(
+        sum(r["rows_old"] or 0 for r in days), sum(r["rows_new"] or 0 for r in days),
+        one.exceptAll(other).count() if changed else 0, other.exceptAll(one).count() if changed else 0,
+    )
+
+
 def idempotency_audit(spark: SparkSession, raw: DataFrame, feed: DataFrame, runs: DataFrame,
                       root: str, run_id: int) -> AuditResult:
-    """Load a pull, snapshot, load the same pull again, snapshot, and compare.
+    """Load a pull, load the same pull again, and compare the table before and after.
 
-    The first snapshot is written out before the second load, so it cannot
-    lazily read the table after it changed. Differences are counted with
-    multiplicity over all seven business columns in both directions.
+    A committed version's files never change, so the version after the first load is the
+    snapshot that the second load is held against, over all seven business columns.
     """
     raw_tbl = loads.bootstrap(loads.raw_table(spark, root), raw)
     loads.ingest_pull(raw_tbl, feed, runs, run_id, on_invalid="quarantine")
-    before_path = f"{root.rstrip('/')}/snapshot_before"
-    snapshot(loads.current_raw(raw_tbl)).write.parquet(before_path)
-    before = spark.read.parquet(before_path)
+    before = raw_tbl.commits()[-1]["version"]
     loads.ingest_pull(raw_tbl, feed, runs, run_id, on_invalid="quarantine")
-    after = snapshot(loads.current_raw(raw_tbl))
-    counts = [
-        before.agg(F.count(F.lit(1))).first()[0],
-        after.agg(F.count(F.lit(1))).first()[0],
-        before.exceptAll(after).agg(F.count(F.lit(1))).first()[0],
-        after.exceptAll(before).agg(F.count(F.lit(1))).first()[0],
-    ]
-    return AuditResult(*[int(c) for c in counts])
+    return compare_versions(raw_tbl, before, raw_tbl.commits()[-1]["version"])
 
 
 def end_to_end_refresh(spark: SparkSession, raw: DataFrame, feed: DataFrame, runs: DataFrame,

@@ -76,9 +76,11 @@ class DateVersionedTable:
         return max(ids) if ids else 0
 
     # -- read --------------------------------------------------------------
-    def _day_folders(self, dates=None) -> list[str]:
+    def _day_folders(self, dates=None, version: int | None = None) -> list[str]:
         newest: dict = {}
         for c in self.commits():
+            if version is not None and c["version"] > version:
+                break
             for d in c["dates"] or []:
                 newest[d] = c["folder"]
         wanted = newest if dates is None else {d: newest[d] for d in dates if d in newest}
@@ -87,9 +89,12 @@ class DateVersionedTable:
             for d, folder in sorted(wanted.items())
         ]
 
-    def read(self, dates=None) -> DataFrame:
-        """The committed table, or only the given days (partition-pruned by path)."""
-        folders = self._day_folders(dates)
+    def read(self, dates=None, version: int | None = None) -> DataFrame:
+        """The committed table, or only the given days (partition-pruned by path).
+
+        With ``version``, as it stood after that commit; later ones never change its files.
+        """
+        folders = self._day_folders(dates, version)
         full = T.StructType(self.schema.fields + [
             T.StructField("version", T.StringType()), T.StructField("period_date", T.DateType()),
         ])

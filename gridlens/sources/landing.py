@@ -8,7 +8,7 @@ re-printed by a float formatter). Truncated pages are set aside, not fatal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens import schemas
@@ -26,6 +26,9 @@ RECORD_FIELDS = {
 
 PAGE_KEY = ["run_id", "page_no"]
 
+# Spare copies of pages that fit into every task's memory, at about 200 bytes each.
+COPIES = 100_000
+
 # A bare JSON number of a known field. Quotes inside a JSON string are escaped,
 # so no text can look like a field's name with its quotes.
 _FIELD_NAMES = "|".join([*RECORD_FIELDS, "total"])
@@ -39,6 +42,22 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(PAGE_KEY)
 
 
+def read_distinct_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The landed pages stored at ``path``, one copy of each.
+
+    Copies are told apart by their file and row there, from the page keys alone. Those to skip
+    are few and are sent to every task, so that no page body crosses a shuffle; only beyond
+    ``COPIES`` of them is the table joined by key.
+    """
+    pages = spark.read.parquet(path)
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = pages.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.LANDING_PAGES], place.alias("place"))
+    landed = placed.groupBy(*PAGE_KEY).agg(F.collect_list("place").alias("places")).where(F.size("places") > 1)
+    spare = landed.select(F.explode(F.slice(F.array_sort("places"), 2, F.size("places"))).alias("place"))
+    few = spare.limit(COPIES + 1).count() <= COPIES
+    return placed.join(F.broadcast(spare) if few else spare, "place", "left_anti").drop("place")
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``parse_ok``, ``claimed_total`` and the parsed ``records`` array.
 
@@ -69,9 +88,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def unnest_landing_pages(pages: DataFrame) -> DataFrame:
-    """One text row per record of each distinct parseable page, with its position."""
-    parsed = parse_pages(distinct_pages(pages)).where(F.col("parse_ok"))
+def unnest_landing_pages(pages: DataFrame, distinct: bool = False) -> DataFrame:
+    """One text row per record of each distinct parseable page, with its position.
+
+    ``distinct`` says that ``pages`` holds each page once already.
+    """
+    parsed = parse_pages(pages if distinct else distinct_pages(pages)).where(F.col("parse_ok"))
     exploded = parsed.select("run_id", "page_no", F.posexplode("records").alias("row_no", "r"))
     return exploded.select(
         "run_id", "page_no", F.col("row_no").cast("int").alias("row_no"),
@@ -79,9 +101,9 @@ def unnest_landing_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def unparseable_pages(pages: DataFrame) -> DataFrame:
+def unparseable_pages(pages: DataFrame, distinct: bool = False) -> DataFrame:
     """(run_id, page_no, fetched_at) of distinct pages whose body does not parse."""
-    return parse_pages(distinct_pages(pages)).where(~F.col("parse_ok")).select(
+    return parse_pages(pages if distinct else distinct_pages(pages)).where(~F.col("parse_ok")).select(
         "run_id", "page_no", "fetched_at"
     )
 
@@ -89,15 +111,16 @@ def unparseable_pages(pages: DataFrame) -> DataFrame:
 def landing_page_audit(pages: DataFrame) -> DataFrame:
     """Per distinct page: copies landed, parse status, records and claimed total.
 
-    Copies are counted and one copy kept in the same aggregate, which
-    combines map-side, so a page landed many times is parsed once.
+    Every copy is parsed where it lies and only what is known of it is grouped, so that no
+    body crosses a shuffle.
     """
-    one = pages.groupBy(*PAGE_KEY).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("body").alias("body")
+    known = parse_pages(pages).select(*PAGE_KEY, "parse_ok", F.size("records").alias("size"), "claimed_total")
+    first = lambda name: F.first(name).alias(name)  # copies of a page are identical
+    parsed = known.groupBy(*PAGE_KEY).agg(
+        F.count(F.lit(1)).alias("copies"), first("parse_ok"), first("size"), first("claimed_total")
     )
-    parsed = parse_pages(one)
     return parsed.select(
         "run_id", "page_no", "copies", "parse_ok",
-        F.when(F.col("parse_ok"), F.size("records")).cast("int").alias("records"),
+        F.when(F.col("parse_ok"), F.col("size")).cast("int").alias("records"),
         "claimed_total",
     )
