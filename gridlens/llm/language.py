@@ -14,6 +14,7 @@ import regex
 import zstandard as zstd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 UNKNOWN = "und"
@@ -57,10 +58,13 @@ def learn_dictionaries(
 
 def identify_language(
     docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN,
-    id_col: str = "doc_id", text_col: str = "text",
+    id_col: str = "doc_id", text_col: str = "text", carry: str | None = None,
 ) -> DataFrame:
     """(id, lang_pred, score, rejected) of every document, from its text alone.
 
+    With ``carry``, a column of that name holds the input's whole row, so that the
+    verdict needs no join to take effect, whatever the ids are.
+
     The language whose dictionary gives the fewest bytes wins; equal sizes go to the
     first by name. ``score`` is the saving against the runner-up as a share of its size,
     mapped to 0..1 as ``1 - exp(-20 * saving)``. Savings of at most ``min_margin`` are
@@ -93,11 +97,14 @@ def identify_language(
                 langs.append(names[best])
                 scores.append(float(1 - np.exp(-20 * saving)))
                 rejected.append(bool(saving <= min_margin))
+            carried = [batch.column(2)] if carry else []
             yield pa.record_batch(
-                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
-                names=["id", "lang_pred", "score", "rejected"],
+                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_()), *carried],
+                names=["id", "lang_pred", "score", "rejected", *([carry] if carry else [])],
             )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
-    out = rows.mapInArrow(run, "id long, lang_pred string, score double, rejected boolean")
-    return out.withColumnRenamed("id", id_col)
+    whole = [F.struct(*[F.col(c) for c in docs.columns]).alias(carry)] if carry else []
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"), *whole)
+    out = T.StructType.fromDDL("id long, lang_pred string, score double, rejected boolean")
+    out = T.StructType([*out.fields, *([rows.schema[carry]] if carry else [])])
+    return rows.mapInArrow(run, out).withColumnRenamed("id", id_col)

@@ -29,6 +29,7 @@ PARTS = 4  # groups of pieces for each group of documents, as an index takes mor
 BLOCK = 256  # neighbouring anchors within so many bytes travel together
 CROWD = 2048  # places of an anchor from which on the text around it isn't led to one task
 CROWDED = np.int64(1 << 62)  # marks the keys of such anchors
+LAST = 2**63 - 2  # the id that stands for a null one; the largest number means no id at all
 STRIDE = 1 << 17
 LOW = np.uint64(STRIDE - 1)
 
@@ -329,7 +330,7 @@ def _judged(spans: pa.Table, text: np.ndarray, starts: np.ndarray, ids: np.ndarr
         yield (begin[item] + inside)[earlier]
 
 
-def _without_spans(schema: pa.Schema, span: int, share_bytes: int):
+def _without_spans(schema: pa.Schema, span: int, share_bytes: int, whole_characters: bool):
     """Each document's bytes without the repeated ones, with the runs removed."""
 
     def run(table: pa.Table, spans: pa.Table) -> pa.Table:
@@ -342,6 +343,9 @@ def _without_spans(schema: pa.Schema, span: int, share_bytes: int):
             np.add.at(edge, places, 1)
             np.add.at(edge, places + span, -1)
         covered = np.cumsum(edge[:-1]) > 0
+        if whole_characters and len(text):
+            heads = np.flatnonzero((text & 0xC0) != 0x80)  # all other bytes continue a character
+            covered = np.repeat(np.logical_or.reduceat(covered, heads), np.diff(heads, append=len(text)))
         first = covered.copy()
         first[1:] &= ~covered[:-1]
         inner = starts[starts < len(text)]
@@ -364,13 +368,14 @@ def _without_spans(schema: pa.Schema, span: int, share_bytes: int):
 
 def remove_repeats(
     docs: DataFrame, span: int = 50, id_col: str = "doc_id", text_col: str = "text",
-    group_bytes: int = GROUP_BYTES,
+    group_bytes: int = GROUP_BYTES, whole_characters: bool = False,
 ) -> DataFrame:
     """Cut every byte covered by a ``span``-byte string of a document with a smaller id.
 
     Texts are UTF-8 bytes, a null text is empty, and matches never cross documents.
     Strings are judged on the input, so what is cut elsewhere doesn't matter. Rows
-    with equal ids don't count as earlier than each other. Returns the input's
+    with equal ids don't count as earlier than each other, and null ids come last. With
+    ``whole_characters``, characters that a cut would split go as a whole. Returns the input's
     columns, with ``kept`` (binary, the bytes left), ``n_bytes``, ``n_removed`` and
     ``n_spans`` (runs cut) in place of any input columns so named.
     """
@@ -380,7 +385,7 @@ def remove_repeats(
     share_bytes = group_bytes // PARTS
     dealt = docs.select(
         F.pmod(F.xxhash64(id_col), F.lit(groups)).cast("int").alias("home"),
-        F.col(id_col).cast("long").alias("id"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"),
         F.col(text_col).cast("binary").alias("body"),
         F.struct(*[F.col(c) for c in docs.columns if c != text_col]).alias("rest"),
     )
@@ -395,6 +400,6 @@ def remove_repeats(
     ])
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    cut = homes.cogroup(spans.groupBy("home")).applyInArrow(_without_spans(to_arrow_schema(out), span, share_bytes), out)
+    cut = homes.cogroup(spans.groupBy("home")).applyInArrow(_without_spans(to_arrow_schema(out), span, share_bytes, whole_characters), out)
     made = [f.name for f in out.fields[1:]]
     return cut.select(*[F.col("rest")[c].alias(c) for c in docs.columns if c not in (text_col, *made)], *made)
