@@ -82,7 +82,8 @@ def identify_language(
             presses.append(zstd.ZstdCompressor(compression_params=settings, dict_data=known))
         for batch in batches:
             langs, scores, rejected = [], [], []
-            for text in batch.column(1).to_pylist():
+            bodies = batch.column(1).field(text_col) if carry else batch.column(1)
+            for text in (body.as_py() for body in bodies):  # one at a time, as texts may be long
                 if text is None or not names or not LETTER.search(text):
                     langs.append(UNKNOWN)
                     scores.append(0.0)
@@ -97,14 +98,14 @@ def identify_language(
                 langs.append(names[best])
                 scores.append(float(1 - np.exp(-20 * saving)))
                 rejected.append(bool(saving <= min_margin))
-            carried = [batch.column(2)] if carry else []
+            carried = [batch.column(1)] if carry else []
             yield pa.record_batch(
                 [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_()), *carried],
                 names=["id", "lang_pred", "score", "rejected", *([carry] if carry else [])],
             )
 
-    whole = [F.struct(*[F.col(c) for c in docs.columns]).alias(carry)] if carry else []
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"), *whole)
+    body = F.struct(*[F.col(c) for c in docs.columns]).alias(carry) if carry else F.col(text_col).alias("body")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), body)
     out = T.StructType.fromDDL("id long, lang_pred string, score double, rejected boolean")
     out = T.StructType([*out.fields, *([rows.schema[carry]] if carry else [])])
     return rows.mapInArrow(run, out).withColumnRenamed("id", id_col)

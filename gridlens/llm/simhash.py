@@ -51,7 +51,7 @@ def with_fingerprints(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(t or b"", shingle) for t in batch.column(1).to_pylist()]
+            prints = [fingerprint(t.as_py() or b"", shingle) for t in batch.column(1)]
             yield pa.record_batch(
                 [batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64))],
                 names=["id", "fingerprint"],
