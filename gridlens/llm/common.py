@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +34,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def text_bytes(df: DataFrame, column: str) -> int:
     """Total UTF-8 bytes of a text column, by which work is divided."""
     return df.agg(F.sum(F.octet_length(column))).first()[0] or 0
+
+
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that what a task makes of them stays small, too."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

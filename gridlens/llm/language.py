@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from gridlens.llm.common import few_rows
+
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 CHUNK = 16_384  # bytes compressed at once, so that long texts don't become their own dictionary
@@ -80,7 +82,7 @@ def identify_language(
             known = zstd.ZstdCompressionDict(dictionaries[name], dict_type=zstd.DICT_TYPE_RAWCONTENT)
             known.precompute_compress(compression_params=settings)
             presses.append(zstd.ZstdCompressor(compression_params=settings, dict_data=known))
-        for batch in batches:
+        for batch in few_rows(batches):
             langs, scores, rejected = [], [], []
             bodies = batch.column(1).field(text_col) if carry else batch.column(1)
             for text in (body.as_py() for body in bodies):  # one at a time, as texts may be long

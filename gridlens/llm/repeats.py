@@ -344,8 +344,10 @@ def _without_spans(schema: pa.Schema, span: int, share_bytes: int, whole_charact
             np.add.at(edge, places + span, -1)
         covered = np.cumsum(edge[:-1]) > 0
         if whole_characters and len(text):
-            heads = np.flatnonzero((text & 0xC0) != 0x80)  # all other bytes continue a character
-            covered = np.repeat(np.logical_or.reduceat(covered, heads), np.diff(heads, append=len(text)))
+            inner = (text[1:] & 0xC0) == 0x80  # bytes that continue the character before
+            for _ in range(3):  # a character has at most four bytes
+                covered[:-1] |= covered[1:] & inner
+                covered[1:] |= covered[:-1] & inner
         first = covered.copy()
         first[1:] &= ~covered[:-1]
         inner = starts[starts < len(text)]
