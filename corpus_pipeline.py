@@ -12,6 +12,8 @@ from gridlens.llm import language, mixing, queries, repeats, simhash, tokens
 from gridlens.llm.common import stored
 from gridlens.session import new_run_dir
 
+GROUP_BYTES = 4 << 20  # text that a task searches for repeats at a time, beside what earlier stages left in memory
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """(row, doc_id, text, source, input): written rows with a key of their own.
@@ -53,7 +55,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     Characters that a cut would split go as a whole; all others stay as they are.
     """
     rest = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("input")
-    cut = repeats.remove_repeats(docs.select("doc_id", "text", rest), span=50, whole_characters=True)
+    rows = docs.select("doc_id", "text", rest)
+    cut = repeats.remove_repeats(rows, span=50, group_bytes=GROUP_BYTES, whole_characters=True)
     text = F.col("kept").cast("string")
     made = {"text": text, "n_chars": F.length(text).cast("long")}
     return cut.select(*[(made[c] if c in made else F.col("input")[c]).alias(c) for c in docs.columns])
