@@ -325,6 +325,11 @@ def consumption_intensity(spark: SparkSession, folder: str) -> DataFrame:
     return balance.consumption_intensity(_emissions(spark, folder), tables.grid_interchange(spark, folder))
 
 
+def demand_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily energy and CO2 used in each area, imports counted at their senders' intensity."""
+    return balance.demand_footprint(consumption_intensity(spark, folder), tables.grid_demand(spark, folder))
+
+
 def fuel_series_islands(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive reported hours per operator-and-fuel series."""
     return series.fuel_series_islands(_raw(spark, folder))

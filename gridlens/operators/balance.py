@@ -119,3 +119,21 @@ def consumption_intensity(emissions: DataFrame, interchange: DataFrame) -> DataF
         F.nanvl("produced", F.lit(None).cast("double")).alias("production_intensity_g_per_kwh"),
         (F.col("imported").cast("decimal(19,0)") / 100).cast(MW_SUM).alias("imported_mw"),
     )
+
+
+def demand_footprint(consumption: DataFrame, demand: DataFrame) -> DataFrame:
+    """Energy and CO2 that each area uses per UTC day, at its operator's consumption intensity.
+
+    ``consumption`` is the result of :func:`consumption_intensity`. Hours without metered demand
+    or without an intensity are not estimated; ``hours_counted`` says how many count, and both
+    sums are null on a day without any.
+    """
+    intensity = F.col("consumption_intensity_g_per_kwh")
+    hours = demand.join(
+        consumption.select(F.col("period_utc").alias("period"), "respondent", intensity), ["period", "respondent"], "left"
+    )
+    used = F.when(intensity.isNotNull(), F.col("demand_mw"))
+    return hours.groupBy("respondent", "area", F.to_date("period").alias("day")).agg(
+        F.count(used).alias("hours_counted"), F.sum(used).cast(MW_SUM).alias("demand_mwh"),
+        F.sum(used.cast("double") * 1000 * intensity).alias("co2_grams"),
+    )

@@ -77,3 +77,22 @@ def test_operators_without_imports_use_what_they_produce(spark, small):
     assert len(rows) and rows["consumption_intensity_g_per_kwh"].notna().all()
     alone = rows[(rows["imported_mw"] == 0)]
     assert (alone["consumption_intensity_g_per_kwh"] == alone["production_intensity_g_per_kwh"]).all()
+
+
+def test_footprint_counts_hours_with_demand_and_intensity(spark):
+    used = spark.createDataFrame(
+        [(NOON, "A", 0.5), (NOON + dt.timedelta(hours=1), "A", 0.25), (NOON, "B", 0.1)],
+        "period_utc timestamp_ntz, respondent string, consumption_intensity_g_per_kwh double",
+    )
+    hour = lambda n: NOON + dt.timedelta(hours=n)
+    demand = spark.createDataFrame(
+        [(NOON, "A", "North", Decimal(10)), (hour(1), "A", "North", Decimal(-4)), (hour(2), "A", "North", Decimal(99)),
+         (NOON, "A", "South", None), (hour(24), "A", "North", Decimal(5)), (NOON, "a", "North", Decimal(5))],
+        schemas.GRID_DEMAND,
+    )
+    got = {(r.respondent, r.area, r.day - NOON.date()): tuple(r)[3:] for r in balance.demand_footprint(used, demand).collect()}
+    day = dt.timedelta(days=1)
+    assert got == {
+        ("A", "North", 0 * day): (2, 6, 4000.0), ("A", "South", 0 * day): (0, None, None),
+        ("A", "North", day): (0, None, None), ("a", "North", 0 * day): (0, None, None),
+    }
