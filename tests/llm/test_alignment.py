@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -82,11 +83,11 @@ def test_matches_brute_force(spark, monkeypatch):
     assert {(r.a, r.b): r.documents for r in pairs} == holds
 
 
-def test_bitmaps_of_any_size(monkeypatch):
+def test_bitmaps_of_any_size():
     rng = random.Random(1)
     for size in (0, 1, 4095, 4096, 30_000, 65_536):
         chosen = sorted(rng.sample(range(alignment.BLOCK_DOCS), size))
-        packed = alignment._bitmap(alignment.np.array(chosen, int))
+        packed = alignment._bitmap(np.array(chosen, int))
         assert alignment._positions(packed).tolist() == chosen and len(packed) <= alignment.FULL
 
 
