@@ -2,8 +2,8 @@
 
 Two equal strings of ``span`` bytes have the same smallest 24-byte gram inside
 them (their anchor). Documents are dealt into groups by id; anchors that more
-than one document holds lead the text around them to a common task, which builds
-a run-length index of those pieces and streams matching statistics through it.
+than one document holds lead the strings around them to a common task, which indexes
+the earlier documents' strings by runs and streams the later ones' through that index.
 Copies collapse inside each group first, so no task sees every copy of a passage.
 Text around an anchor that very many documents hold stays in its own group: an index
 there reduces it to distinct strings with their smallest document id, and only those
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.llm.common import text_bytes
-from gridlens.llm.run_index import END, earliest_owner, eight_symbols, join_pieces
+from gridlens.llm.run_index import eight_symbols, join_pieces, repeated_starts
 
 GRAM = 24  # long enough to be rare by chance, short enough to leave room for a choice
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)  # one for 8 bytes
@@ -35,7 +35,7 @@ LOW = np.uint64(STRIDE - 1)
 
 ANCHORS = "hash_group int, home int, ids binary, blocks binary, shared binary"
 HITS = "home int, ids binary, keys binary"
-SPANS = "kind int, home int, owners binary, rows binary, starts binary, sizes binary, content binary"
+SPANS = "kind int, home int, owners binary, keys binary, rows binary, starts binary, sizes binary, content binary"
 PIECES = f"piece_group int, {SPANS}"
 # Kinds of rows: spans to cut, text to index, spans to judge by their strings, and strings with their smallest ids.
 CUT, INDEX, JUDGE, STRINGS = range(4)
@@ -50,8 +50,11 @@ def _documents(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.nd
     return table, joined, ends - sizes, ends
 
 
-def _anchors(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and 63-bit ids of the smallest gram of every ``span``-byte string."""
+def _anchors(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
+    """The smallest gram of every ``span``-byte string: its position and 63-bit id.
+
+    Also where the first and the last of the neighbouring strings start whose smallest it is.
+    """
     long = ends - starts >= span
     edge = np.zeros(len(text) + 1, np.int8)
     edge[starts[long]] += 1
@@ -59,6 +62,7 @@ def _anchors(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, span: int)
     inside = np.cumsum(edge[:-1], dtype=np.int8).astype(bool)
     width = span - GRAM + 1
     places, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    begins, lasts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for base in range(0, len(text) - span + 1, STRIDE - span):
         part = text[base : base + STRIDE]
         words = np.empty(len(part) - 7, np.uint64)
@@ -78,13 +82,17 @@ def _anchors(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, span: int)
             least = np.minimum(least[:-step], least[step:])
             size += step
         valid = inside[base : base + len(least)]
-        first = np.flatnonzero(valid & np.concatenate([[True], (least[1:] != least[:-1]) | ~valid[:-1]]))
+        change = least[1:] != least[:-1]
+        first = np.flatnonzero(valid & np.concatenate([[True], change | ~valid[:-1]]))
+        begins.append(first + base)
+        lasts.append(np.flatnonzero(valid & np.concatenate([change | ~valid[1:], [True]])) + base)
         chosen = least[first]
         places.append((chosen & LOW).astype(np.int64) + base)
         ids.append((chosen >> np.uint64(17)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(1))
     place, anchor = np.concatenate(places), np.concatenate(ids)
-    fresh = np.concatenate([[True], place[1:] != place[:-1]])[: len(place)]
-    return place[fresh], anchor[fresh]
+    heads = np.flatnonzero(np.diff(place, prepend=-1))
+    tails = np.append(heads[1:], len(place))[: len(heads)] - 1
+    return place[heads], anchor[heads], np.concatenate(begins)[heads], np.concatenate(lasts)[tails]
 
 
 def _split(group: np.ndarray, *columns: np.ndarray):
@@ -129,12 +137,20 @@ def _string_keys(text: np.ndarray, at: np.ndarray, span: int) -> np.ndarray:
     return keys.view("S16").ravel()
 
 
+def _string_starts(sizes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each whole string of joined pieces: the number of its piece, and where it starts."""
+    whole = sizes - span + 1
+    item = np.repeat(np.arange(len(sizes)), whole)
+    inside = np.arange(len(item)) - np.repeat(np.cumsum(whole) - whole, whole)
+    return item, (np.cumsum(sizes + 1) - sizes - 1)[item] + inside
+
+
 def _group_anchors(span: int, groups: int):
     """Each group's distinct anchors, dealt by their ids."""
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         _, text, starts, ends = _documents(table)
-        place, anchor = _anchors(text, starts, ends, span)
+        place, anchor, _, _ = _anchors(text, starts, ends, span)
         row = np.searchsorted(ends, place, side="right")
         order = np.argsort(anchor, kind="stable")
         anchor, row, place = anchor[order], row[order], place[order]
@@ -184,7 +200,7 @@ def _repeated_anchors(crowd: int):
 
 
 def _pieces(span: int, groups: int, share_bytes: int):
-    """The text around repeated anchors, dealt by the anchors' keys.
+    """The strings around repeated anchors, dealt by the anchors' keys.
 
     Of equal pieces in a group only those of the smallest document id are
     compared further; the later ones are repeats whatever the rest holds. Around
@@ -196,21 +212,20 @@ def _pieces(span: int, groups: int, share_bytes: int):
             return _table([], PIECES)
         table, text, starts, ends = _documents(table)
         doc_ids = table["id"].to_numpy()
-        place, anchor = _anchors(text, starts, ends, span)
+        _, anchor, start, last = _anchors(text, starts, ends, span)
         whole = ((anchor // np.uint64(groups) & np.uint64(0xFFFFFFFF)) << np.uint64(32)) | anchor % np.uint64(groups)
         known, keys = _unpack(hits, "ids", np.uint64), _unpack(hits, "keys", np.int64)
         order = np.argsort(known)
         known, keys = known[order], keys[order]
         at = np.minimum(np.searchsorted(known, whole), len(known) - 1)
         hit = known[at] == whole
-        place, keys = place[hit], keys[at[hit]]
-        row = np.searchsorted(ends, place, side="right")
-        start = np.maximum(place - (span - GRAM), starts[row])
-        end = np.minimum(place + span, ends[row])
-        joined = (np.diff(keys) == 0) & (np.diff(row) == 0) & (np.diff(place) <= span)
-        heads = np.flatnonzero(np.concatenate([[True], ~joined])[: len(place)])
-        tails = np.append(heads[1:], len(place))[: len(heads)] - 1
-        start, end, row, keys = start[heads], end[tails], row[heads], keys[heads]
+        start, last, keys = start[hit], last[hit], keys[at[hit]]
+        # A piece has the strings of its own key's anchors and no others.
+        joined = (np.diff(keys) == 0) & (start[1:] == last[:-1] + 1)
+        heads = np.flatnonzero(np.concatenate([[True], ~joined])[: len(start)])
+        tails = np.append(heads[1:], len(start))[: len(heads)] - 1
+        start, end, keys = start[heads], last[tails] + span, keys[heads]
+        row = np.searchsorted(ends, start, side="right")
         data = text.tobytes()
         content = [data[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
         seen: dict[bytes, int] = {}
@@ -218,8 +233,10 @@ def _pieces(span: int, groups: int, share_bytes: int):
         first = np.fromiter((seen.setdefault(c, i) for i, c in enumerate(content)), np.int64, len(content))
         settled = owner > owner[first]
         home = key[0].as_py()
-        spread = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)).astype(np.int64) % (PARTS * groups)
         crowded = keys >= CROWDED
+        keys = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)).astype(np.int64)
+        spread = keys % (PARTS * groups)
+        keys = keys.astype("<u4")  # keys that become equal only share their halving
         rows = []
         for kind, those in ((CUT, settled), (INDEX, ~settled & ~crowded), (JUDGE, ~settled & crowded)):
             chosen = np.flatnonzero(those)
@@ -228,18 +245,22 @@ def _pieces(span: int, groups: int, share_bytes: int):
                 r = row[part]
                 rows.append((
                     g, kind, home, owner[part].astype(np.int64).tobytes() if kind == INDEX else b"",
+                    keys[part].tobytes() if kind == INDEX else b"",
                     r.astype(np.int64).tobytes(), (start[part] - starts[r]).tobytes(), (end[part] - start[part]).tobytes(),
                     b"".join([content[i] for i in part.tolist()]) if kind == INDEX else b"",
                 ))
         # The last chosen are those to judge.
         for share in _shares((end - start)[chosen], share_bytes):
             part = chosen[share]
-            around, earliest = earliest_owner([content[i] for i in part.tolist()], owner[part].astype(np.int64), span)
-            at = np.flatnonzero(earliest < np.iinfo(np.int64).max)
-            strings, one = np.unique(_string_keys(around, at, span), return_index=True)
+            owners = owner[part].astype(np.int64)
+            around, repeated = repeated_starts([content[i] for i in part.tolist()], owners, keys[part], span)
+            sizes = (end - start)[part]
+            item, at = _string_starts(sizes, span)
+            new = ~repeated[at]
+            strings, one = np.unique(_string_keys(around, at[new], span), return_index=True)
             group = (strings.view(np.uint64)[::2] % np.uint64(PARTS * groups)).astype(np.int64)
-            for g, (s, o) in _split(group, strings, earliest[at[one]]):
-                rows.append((g, STRINGS, home, o.tobytes(), b"", b"", b"", s.tobytes()))
+            for g, (s, o) in _split(group, strings, owners[item[new][one]]):
+                rows.append((g, STRINGS, home, o.tobytes(), b"", b"", b"", b"", s.tobytes()))
         return _table(rows, PIECES)
 
     return run
@@ -253,7 +274,7 @@ def _smallest_ids(table: pa.Table) -> pa.Table:
     least = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(least, number, owners)
     return _table(
-        [(STRINGS, h, o.tobytes(), b"", b"", b"", s.tobytes()) for h, (o, s) in _split(homes, least[number], strings)],
+        [(STRINGS, h, o.tobytes(), b"", b"", b"", b"", s.tobytes()) for h, (o, s) in _split(homes, least[number], strings)],
         SPANS,
     )
 
@@ -268,6 +289,7 @@ def _repeated_spans(span: int):
         if not table.num_rows:
             return settled
         owners, rows, starts, sizes = (_unpack(table, c, np.int64) for c in ("owners", "rows", "starts", "sizes"))
+        keys = _unpack(table, "keys", "<u4")
         homes = np.repeat(table["home"].to_numpy(), pc.binary_length(table["rows"]).to_numpy() // 8)
         data = b"".join(table["content"].to_pylist())
         ends = np.cumsum(sizes)
@@ -279,10 +301,12 @@ def _repeated_spans(span: int):
         pieces = list(numbers)
         least = np.full(len(pieces), np.iinfo(np.int64).max)
         np.minimum.at(least, number, owners)
-        text, earliest = earliest_owner(pieces, least, span)
-        tails = np.flatnonzero(text == END)
-        piece_of = np.repeat(np.arange(len(pieces)), np.diff(tails, prepend=-1))
-        hits = np.flatnonzero(earliest < least[piece_of])
+        key = np.empty(len(pieces), keys.dtype)
+        key[number] = keys  # equal pieces have equal keys
+        text, repeated = repeated_starts(pieces, least, key, span)
+        lengths = np.array([len(p) for p in pieces])
+        piece_of = np.repeat(np.arange(len(pieces)), lengths + 1)
+        hits = np.flatnonzero(repeated)
         edge = np.zeros(len(text) + 1, np.int32)
         np.add.at(edge, hits, 1)
         np.add.at(edge, hits + span, -1)
@@ -290,7 +314,7 @@ def _repeated_spans(span: int):
         change = np.flatnonzero(covered[1:] != covered[:-1])
         run_start, run_end = change[::2], change[1::2]
         run_piece = piece_of[run_start]
-        run_start, run_end = (x - (tails - np.array([len(p) for p in pieces]))[run_piece] for x in (run_start, run_end))
+        run_start, run_end = (x - (np.cumsum(lengths + 1) - lengths - 1)[run_piece] for x in (run_start, run_end))
         # A later document with an equal piece repeats all of it; the first, only the runs.
         later = owners > least[number]
         counts = np.where(later, 0, np.bincount(run_piece, minlength=len(pieces))[number])
@@ -302,7 +326,7 @@ def _repeated_spans(span: int):
         out_size = np.concatenate([sizes[later], (run_end - run_start)[run_no]])
         found = _table(
             [
-                (CUT, h, b"", r.tobytes(), s.tobytes(), n.tobytes(), b"")
+                (CUT, h, b"", b"", r.tobytes(), s.tobytes(), n.tobytes(), b"")
                 for h, (r, s, n) in _split(homes[out_item], rows[out_item], out_start, out_size)
             ],
             SPANS,
@@ -322,12 +346,9 @@ def _judged(spans: pa.Table, text: np.ndarray, starts: np.ndarray, ids: np.ndarr
     for share in _shares(sizes, share_bytes):
         begin, size = at[share], sizes[share]
         around = join_pieces([text[a : a + n].tobytes() for a, n in zip(begin.tolist(), size.tolist(), strict=True)])
-        whole = size - span + 1
-        item = np.repeat(np.arange(len(share)), whole)
-        inside = np.arange(len(item)) - np.repeat(np.cumsum(whole) - whole, whole)
-        keys = _string_keys(around, (np.cumsum(size + 1) - size - 1)[item] + inside, span)
-        earlier = least[np.searchsorted(strings, keys)] < ids[rows[share]][item]
-        yield (begin[item] + inside)[earlier]
+        item, place = _string_starts(size, span)
+        earlier = least[np.searchsorted(strings, _string_keys(around, place, span))] < ids[rows[share]][item]
+        yield (place + (begin - np.cumsum(size + 1) + size + 1)[item])[earlier]
 
 
 def _without_spans(schema: pa.Schema, span: int, share_bytes: int, whole_characters: bool):

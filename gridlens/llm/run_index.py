@@ -171,35 +171,58 @@ class RunIndex:
         return length, where, ranks
 
 
-def earliest_owner(
-    pieces: list[bytes], owners: np.ndarray, size: int
+def repeated_starts(
+    pieces: list[bytes], owners: np.ndarray, keys: np.ndarray, size: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest owner of the ``size``-byte string at each position of the pieces.
+    """Where a piece has a ``size``-byte string that a piece of a smaller owner also has.
 
-    Returns the joined text and, for each of its positions, the smallest owner
-    of a piece that holds the same string; positions with fewer than ``size``
-    bytes left get the largest integer.
+    Equal strings must stand in pieces of equal keys. Returns the joined text and a flag for
+    each of its positions. The owners of a key are halved again and again: each time the
+    earlier half's text is indexed and the later half's streamed through it. Strings matched
+    in full are settled and leave, so an index never holds a string that an even earlier
+    half has, and one index serves the halves of all keys.
     """
-    none = np.iinfo(np.int64).max
     text = join_pieces(pieces)
-    left = _ends_after(text)
-    words = eight_symbols(text)
-    order = suffix_order(text, left, words)
-    index = RunIndex.build(text, order)
-    # Suffixes that share their first `size` symbols are neighbours in the order.
-    whole = left[order] >= size
-    like = np.flatnonzero(whole[1:] & whole[:-1])
-    for shift in sorted({*range(0, size - 8, 8), size - 8}):
-        like = like[words[order[like] + shift] == words[order[like + 1] + shift]]
-    new = np.ones(len(text), bool)
-    new[like + 1] = False
-    heads = np.flatnonzero(new)
-    group = np.cumsum(new, dtype=np.int32) - 1
-    piece_sizes = np.array([len(p) + 1 for p in pieces])
-    owner = np.where(whole, np.repeat(owners, piece_sizes)[order], none)
-    smallest = np.minimum.reduceat(owner, heads)
-    length, _, rank = index.matching_statistics(text)
-    found = np.full(len(text), none)
-    long = np.flatnonzero(length >= size)
-    found[long] = smallest[group[rank[long]]]
+    data = text.tobytes()
+    found = np.zeros(len(text), bool)
+    order = np.lexsort((owners, keys))
+    new_key = np.diff(keys[order].astype(np.int64), prepend=-1) != 0
+    new_owner = new_key | (np.diff(owners[order], prepend=-1) != 0)
+    number = np.cumsum(new_owner)
+    group, rank = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    group[order] = np.cumsum(new_key)
+    rank[order] = number - np.maximum.accumulate(np.where(new_key, number, 0))
+
+    # Runs of strings not settled yet: their piece, first start and number of starts.
+    sizes = np.array([len(p) for p in pieces], np.int64)
+    piece = np.flatnonzero(sizes >= size)
+    start, count = (np.cumsum(sizes + 1) - sizes - 1)[piece], sizes[piece] - size + 1
+
+    def joined(runs: np.ndarray) -> np.ndarray:
+        ends = start[runs] + count[runs] + size - 1
+        parts = [data[a:b] for a, b in zip(start[runs].tolist(), ends.tolist(), strict=True)]
+        return np.frombuffer(b"\0".join([*parts, b""]), np.uint8)
+
+    for bit in reversed(range(int(rank.max(initial=0)).bit_length())):
+        later = (rank[piece] >> bit & 1).astype(bool)
+        _, node = np.unique(group[piece] << 32 | rank[piece] >> bit + 1, return_inverse=True)
+        both = (np.bincount(node, later) > 0) & (np.bincount(node, ~later) > 0)
+        asked = np.flatnonzero(both[node] & later)
+        if not len(asked):
+            continue
+        known = joined(np.flatnonzero(both[node] & ~later))
+        index = RunIndex.build(known, suffix_order(known, _ends_after(known), eight_symbols(known)))
+        length, _, _ = index.matching_statistics(joined(asked))
+        spread = count[asked] + size  # symbols of each run, its end included
+        inside = np.arange(len(length)) - np.repeat(np.cumsum(spread) - spread, spread)
+        place = np.repeat(start[asked], spread) + inside
+        found[place[length >= size]] = True
+        left = np.flatnonzero((length < size) & (inside < np.repeat(count[asked], spread)))
+        place, of = place[left], np.repeat(piece[asked], spread)[left]
+        heads = np.flatnonzero(np.diff(place, prepend=-2) != 1)
+        others = np.ones(len(piece), bool)
+        others[asked] = False
+        piece = np.concatenate([piece[others], of[heads]])
+        start = np.concatenate([start[others], place[heads]])
+        count = np.concatenate([count[others], np.diff(np.append(heads, len(place)))])
     return text, found

@@ -94,6 +94,19 @@ def test_matching_statistics_match_brute_force():
             assert lengths[i] == most
 
 
+def test_strings_of_earlier_owners_match_brute_force():
+    rng = random.Random(3)
+    for _ in range(100):
+        pieces = [bytes(rng.choices(b"abc", k=rng.randint(0, 14))) for _ in range(rng.randint(1, 20))]
+        owners = [rng.randint(1, 9) for _ in pieces]
+        _, found = run_index.repeated_starts(pieces, np.array(owners), np.zeros(len(pieces), np.uint32), 4)
+        both = list(zip(pieces, owners, strict=True))
+        assert found.tolist() == [
+            len(p) - i >= 4 and any(o < owner and p[i : i + 4] in q for q, o in both)
+            for p, owner in both for i in range(len(p) + 1)
+        ]
+
+
 def _groups(prints, distance):
     root = {k: k for k in prints}
 
