@@ -13,7 +13,8 @@ import gzip
 import hashlib
 import io
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ FIELDS = {
 RECORD_END = "\r\n\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 8 << 20
+GZIP = b"\x1f\x8b\x08"
 
 HEADERS = "archive string, position long, uri string, date string, payload_bytes long, payload_digest string, fault string"
 CAPTURES = f"{HEADERS}, ip string, content_type string, block binary, payload_at long"
@@ -39,7 +41,46 @@ RECORDS = (
 
 def _open(content: bytes) -> BinaryIO:
     raw = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=raw) if content[:2] == b"\x1f\x8b" else raw
+    return gzip.GzipFile(fileobj=raw) if content.startswith(GZIP) else raw
+
+
+def _member_end(content: bytes, start: int) -> int | None:
+    """Where the gzip member at ``start`` ends, or None if it is damaged."""
+    member, at = zlib.decompressobj(31), start
+    try:
+        while not member.eof and at < len(content):
+            member.decompress(content[at : at + 65536])
+            at += 65536
+    except zlib.error:
+        return None
+    return min(at, len(content)) - len(member.unused_data) if member.eof else None
+
+
+def _member_after_damage(content: bytes, start: int) -> int:
+    """Where the first sound gzip member after a damaged one starts, or -1."""
+    while (end := _member_end(content, start)) is not None:
+        start = end
+    while (start := content.find(GZIP, start + 1)) >= 0 and _member_end(content, start) is None:
+        pass
+    return start
+
+
+def _rows(content: bytes, read: Callable[[BinaryIO], Iterator[dict]]) -> Iterator[dict]:
+    """What ``read`` makes of a file; after damaged compression it goes on at the next sound member.
+
+    Positions count unpacked bytes. After damage they only go on rising.
+    """
+    start = base = position = 0
+    while start >= 0:
+        try:
+            for row in read(_open(content[start:])):
+                position = base + row["position"]
+                yield {**row, "position": position}
+            return
+        except (OSError, EOFError, zlib.error) as error:
+            base = position + 1
+            yield {"position": base, "fault": f"damaged compression: {error}"}
+            base, start = base + 1, _member_after_damage(content, start)
 
 
 def payload_start(block: bytes) -> int:
@@ -55,46 +96,58 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _arc_header(line: bytes, version: bytes) -> dict | None:
+    """The fields of a capture's header line, or None if the line isn't one."""
+    names = ("uri", *FIELDS[version], "length")
+    texts = line.rstrip(b"\r\n").decode("utf-8", "replace").rsplit(" ", len(names) - 1)
+    if line.startswith(b"filedesc:"):  # describes the file; its own layout varies
+        return {"uri": texts[0], "length": texts[-1]} if texts[-1].isdecimal() else None
+    if len(texts) < len(names):
+        return None
+    known = dict(zip(names, texts, strict=True))
+    return known if ":" in known["uri"] and known["date"].isdecimal() and known["length"].isdecimal() else None
+
+
 def read_arc(content: bytes) -> Iterator[dict]:
     """The captures of one ARC file, plain or gzipped.
 
-    A header that can't be read, or a length beyond the file's end, hides where later
-    records begin; reading stops there with a row whose ``fault`` says why.
+    A header that can't be read, or a length that doesn't lead to a record's end, gives a
+    row whose ``fault`` says why; reading goes on at the next line that is a header. Only
+    an unknown version ends it.
     """
-    stream, version, position = _open(content), b"1", 0
-    while line := stream.readline():
-        if not line.strip():
-            position += len(line)
-            continue
-        try:
-            *head, length = line.rstrip(b"\r\n").rsplit(b" ", len(FIELDS[version]) + 1)
-            if line.startswith(b"filedesc:"):
-                length = line.split()[-1]
-            size = int(length)
-            block = stream.read(size) if size >= 0 else b""
-            if len(block) != size:
-                raise ValueError(f"{len(block)} of {size} bytes")
-        except ValueError as error:
-            yield {"position": position, "fault": f"unreadable record: {error}"}
-            return
-        if line.startswith(b"filedesc:"):
-            version = block[:1]
-            if version not in FIELDS:
-                yield {"position": position, "fault": f"unknown version {version!r}"}
-                return
-        else:
-            texts = [h.decode("utf-8", "replace") for h in head]
-            if len(texts) != len(FIELDS[version]) + 1:
-                yield {"position": position, "fault": "unreadable record: too few fields"}
-                return
-            at = payload_start(block)
-            known = dict(zip(("uri", *FIELDS[version]), texts, strict=True))
-            yield {
-                **{name: known[name] for name in ("uri", "ip", "date", "content_type")},
-                "position": position, "block": block, "payload_at": at, "payload_bytes": size - at,
-                "payload_digest": digest(block[at:]), "fault": None,
-            }
-        position += len(line) + size
+    version = b"1"
+
+    def captures(stream: BinaryIO) -> Iterator[dict]:
+        nonlocal version
+        position, searching, line = 0, False, stream.readline()
+        while line:
+            head, fault = _arc_header(line, version), "no header"
+            if head:
+                size = int(head["length"])
+                block, after = stream.read(size), stream.readline()
+                if line.startswith(b"filedesc:"):
+                    version = block[:1]
+                    if version not in FIELDS:
+                        yield {"position": position, "fault": f"unknown version {version!r}"}
+                        return
+                if len(block) == size and (not after.strip() or _arc_header(after, version)):
+                    if not line.startswith(b"filedesc:"):
+                        at = payload_start(block)
+                        yield {
+                            **{name: head[name] for name in ("uri", "ip", "date", "content_type")},
+                            "position": position, "block": block, "payload_at": at, "payload_bytes": size - at,
+                            "payload_digest": digest(block[at:]), "fault": None,
+                        }
+                    position, searching, line = position + len(line) + size, False, after
+                    continue
+                fault = f"no record ends after {size} bytes"
+                stream.seek(position + len(line))
+            if line.strip() and (head or not searching):
+                yield {"position": position, "fault": f"unreadable record: {fault}"}
+                searching = True
+            position, line = position + len(line), stream.readline()
+
+    return _rows(content, captures)
 
 
 def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -161,15 +214,17 @@ def _warc_record(row: dict) -> bytes:
     return f"{lines}\r\n\r\n".encode() + block
 
 
-def convert_arc(files: DataFrame, folder: str, least_bytes: int = 0) -> None:
+def convert_arc(files: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
     """Write the captures of ARC files (path, content) as gzipped WARC files in ``folder``.
 
     Among captures with equal payloads of at least ``least_bytes`` the earliest is kept,
     ties going to the smaller URI, file and position; the others become revisits of it.
-    Unreadable records are left out; ``_per_file(files, read_arc, ...)`` rows name them.
+    Paths must differ, as record ids are made of them. Returns the records that could not be
+    read: (archive, position, fault).
     """
     captures = _per_file(files, read_arc, CAPTURES)
     heads = _per_file(files, lambda c: ({k: v for k, v in r.items() if k != "block"} for r in read_arc(c)), HEADERS)
+    faults = heads.filter("fault IS NOT NULL").select("archive", "position", "fault")
     heads = heads.filter(F.col("fault").isNull() & (F.col("payload_bytes") >= least_bytes))
     place = F.struct("date", "uri", "archive", "position")
     groups = heads.groupBy("payload_digest", "payload_bytes").agg(F.min(place).alias("first"), F.count("*").alias("n"))
@@ -190,40 +245,55 @@ def convert_arc(files: DataFrame, folder: str, least_bytes: int = 0) -> None:
         .option("lineSep", RECORD_END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
         .text(folder)
     )
+    return faults
+
+
+def _warc_record_of(fields: dict[str, str], block: bytes) -> dict:
+    """A record as a row; its digest is that of the bytes read, unless it refers to another's."""
+    length, at = fields.get("x-payload-length"), payload_start(block)
+    named = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    found = named if fields.get("warc-type") == "revisit" else digest(block[at:])
+    return {
+        "record_type": fields.get("warc-type"), "record_id": fields.get("warc-record-id"),
+        "uri": fields.get("warc-target-uri"), "date": fields.get("warc-date"),
+        "payload_bytes": int(length) if length else len(block) - at, "payload_digest": found,
+        "refers_to": fields.get("warc-refers-to"), "refers_to_uri": fields.get("warc-refers-to-target-uri"),
+        "block": block, "fault": None if named in (None, found) else f"payload differs from its digest {named}",
+    }
 
 
 def read_warc_file(content: bytes) -> Iterator[dict]:
     """The records of one WARC file, by their declared lengths.
 
-    A damaged record ends the file with a row whose ``fault`` says why.
+    A damaged header gives a row whose ``fault`` says why, and reading goes on at the next
+    line that starts a record. A payload that differs from its stated SHA-1 is a fault too.
     """
-    stream = _open(content)
-    while line := stream.readline():
-        if not line.strip():
-            continue
-        fields = {}
-        try:
-            if not line.startswith(b"WARC/"):
-                raise ValueError(f"no record at {line[:40]!r}")
-            while (line := stream.readline()).strip():
-                name, _, value = line.decode("utf-8", "replace").partition(":")
-                fields[name.lower()] = value.strip()
-            size = int(fields.get("content-length", "-1"))
-            block = stream.read(size) if size >= 0 else b""
-            if len(block) != size:
-                raise ValueError(f"{len(block)} of {size} bytes")
-        except ValueError as error:
-            yield {"fault": f"unreadable record: {error}"}
-            return
-        length = fields.get("x-payload-length")
-        yield {
-            "record_type": fields.get("warc-type"), "record_id": fields.get("warc-record-id"),
-            "uri": fields.get("warc-target-uri"), "date": fields.get("warc-date"),
-            "payload_bytes": int(length) if length else size - payload_start(block),
-            "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-            "refers_to": fields.get("warc-refers-to"), "refers_to_uri": fields.get("warc-refers-to-target-uri"),
-            "block": block, "fault": None,
-        }
+
+    def records(stream: BinaryIO) -> Iterator[dict]:
+        position, searching, line = 0, False, stream.readline()
+        while line:
+            fault, starts = "no header", line.startswith(b"WARC/")
+            if starts:
+                fields, read = {}, len(line)
+                while (field := stream.readline()).strip():
+                    name, _, value = field.decode("utf-8", "replace").partition(":")
+                    fields[name.lower()] = value.strip()
+                    read += len(field)
+                length = fields.get("content-length", "")
+                size = int(length) if length.isdecimal() else 0
+                block, after = stream.read(size), stream.readline()
+                if length.isdecimal() and len(block) == size and not after.strip():
+                    yield {"position": position, **_warc_record_of(fields, block)}
+                    position, searching, line = position + read + len(field) + size, False, after
+                    continue
+                fault = f"no record ends after {length or 'unknown'} bytes"
+                stream.seek(position + len(line))
+            if line.strip() and (starts or not searching):
+                yield {"position": position, "fault": f"unreadable record: {fault}"}
+                searching = True
+            position, line = position + len(line), stream.readline()
+
+    return _rows(content, records)
 
 
 def read_warc(spark: SparkSession, folder: str, blocks: bool = True) -> DataFrame:

@@ -42,6 +42,43 @@ def test_arc_becomes_warc(spark):
     assert [r["fault"] for r in archives.read_arc(cut)][-1].startswith("unreadable")
 
 
+def test_captures_after_damage_are_kept(spark):
+    block = b"HTTP/1.1 200 OK\r\n\r\n<p>\n\nline of text\n</p>"
+    records = [(b"http://%d/" % i, b"20020101000000", block + b"%d" % i) for i in range(5)]
+    sound = _arc(V1, records)
+    head = b"text/html %d\n" % (len(block) + 1)
+    second = sound.index(b"http://1/")
+    damaged = {}
+    for name, line in (("long", b"text/html 99999\n"), ("over", b"text/html 150\n"), ("short", b"text/html 30\n"), ("none", b"text/html x\n")):
+        damaged[name] = sound[:second] + sound[second:].replace(head, line, 1)
+    members = [gzip.compress(_arc(V1, []))] + [gzip.compress(_arc(V1, [r]).split(V1, 1)[1]) for r in records]
+    members[2] = members[2][:20] + b"\xff" * 9 + members[2][29:]
+    damaged["member"] = b"".join(members)
+    damaged["cut"] = damaged["member"][:-40]
+    files = spark.createDataFrame(list(damaged.items()), "path string, content binary")
+    folder = new_run_dir(spark, "t-damaged")
+    faults = archives.convert_arc(files, folder).collect()
+    assert {r["archive"] for r in faults} == set(damaged)
+    for name, content in damaged.items():
+        uris = [r["uri"] for r in archives.read_arc(content) if not r["fault"]]
+        assert uris == [f"http://{i}/" for i in (0, 2, 3, 4)][: 3 if name == "cut" else 4], name
+    rows = archives.read_warc(spark, folder).collect()
+    assert len(rows) == 5 * 4 + 3 and len({r["record_id"] for r in rows}) == len(rows)
+
+
+def test_damaged_payloads_and_records_are_told():
+    def record(uri, payload, stated=None):
+        named = archives.digest(stated or payload)
+        head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: {uri}\r\nWARC-Payload-Digest: sha1:{named}"
+        return f"{head}\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + payload + b"\r\n\r\n"
+
+    parts = [record("a:1", b"one"), record("a:2", b"two", b"old"), record("a:3", b"three"), record("a:4", b"")]
+    parts[2] = parts[2].replace(b"Length: 5", b"Length: 50")
+    rows = list(archives.read_warc_file(b"".join(parts)))
+    assert [(r.get("uri"), (r["fault"] or "")[:7]) for r in rows] == [("a:1", ""), ("a:2", "payload"), (None, "unreada"), ("a:4", "")]
+    assert rows[1]["payload_digest"] == archives.digest(b"two")
+
+
 def test_tool_calls(spark):
     schemas = {"find": {"query": ("string", True)}, "sum": {"of": ("object", True), "n": ("integer", False)}}
     rows = [
