@@ -13,6 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 
 END = 0
+STARTS = 128  # strings of a run that are streamed together, as each symbol of the longest takes a step
+# Numbers that need one more byte than those before.
+BYTES = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)
 
 
 def join_pieces(pieces: list[bytes]) -> np.ndarray:
@@ -73,6 +76,7 @@ class RunIndex:
     """Runs of the transform, in order and again sorted by symbol."""
 
     text: np.ndarray
+    words: np.ndarray  # the eight symbols from each position on
     starts: np.ndarray  # first rank of each run
     symbols: np.ndarray
     first_at: np.ndarray  # text position of the suffix at a run's first rank
@@ -95,29 +99,28 @@ class RunIndex:
         run_of = np.repeat(np.arange(len(heads), dtype=np.int32), sizes)
         sizes = sizes[by_symbol]
         return cls(
-            text, heads, symbols, order[heads], order[tails],
+            text, eight_symbols(text), heads, symbols, order[heads], order[tails],
             by_symbol, place, np.cumsum(sizes) - sizes, run_of,
         )
 
-    def _common(self, at, patterns, start, limit):
-        """Length of the match between text at ``at`` and patterns at ``start``."""
+    def _common(self, at, words, start, limit):
+        """Length of the match between text at ``at`` and patterns, given as words, at ``start``."""
         size = np.zeros(len(at), np.int64)
         going = np.flatnonzero(limit > 0)
         while len(going):
-            i, j = at[going] + size[going], start[going] + size[going]
-            same = self.text[np.minimum(i, len(self.text) - 1)] == patterns[j]
-            going = going[same & (i < len(self.text))]
-            size[going] += 1
-            going = going[size[going] < limit[going]]
-        return size
-
-    def matching_statistics(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            differ = self.words[at[going] + size[going]] ^ words[start[going] + size[going]]
+            size[going] += np.where(differ == 0, 8, 7 - np.searchsorted(BYTES, differ, side="right"))
+            going = going[(differ == 0) & (size[going] < limit[going])]
+        return np.minimum(size, limit)
+
+    def matching_statistics(self, patterns: np.ndarray, most: int = 1 << 40) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each pattern position: match length, its place in the text, its rank.
 
         ``patterns`` are pieces joined as the index's own text is. They are read
         from their ends, all at once. While the next symbol continues the match,
         the transform's mapping leads on; otherwise the match moves to the nearer
         run of that symbol, whose sampled end tells how much of it survives.
+        Lengths over ``most`` count as ``most``.
         """
         ends = np.flatnonzero(patterns == END)
         sizes = np.diff(ends, prepend=-1) - 1
@@ -126,9 +129,8 @@ class RunIndex:
         length = np.zeros(len(patterns), np.int64)
         where = np.zeros(len(patterns), np.int64)
         ranks = np.zeros(len(patterns), np.int64)
-        # Any piece's end will do to start from. That of the same number is the pattern's
-        # own when the index's text is streamed, which then never leaves its match.
-        tails = np.flatnonzero(self.text == END)
+        words = eight_symbols(patterns)
+        tails = np.flatnonzero(self.text == END)  # any piece's end will do to start from
         rank = by_size % len(tails)
         at = tails[rank]
         size = np.zeros(len(ends), np.int64)
@@ -151,8 +153,8 @@ class RunIndex:
                 )
                 up_at, down_at = self.last_at[self.by_symbol[up]], self.first_at[self.by_symbol[down]]
                 after = here[other] + 1
-                up_n = self._common(up_at, patterns, after, np.where(has_up, n[other], 0))
-                down_n = self._common(down_at, patterns, after, np.where(has_down, n[other], 0))
+                up_n = self._common(up_at, words, after, np.where(has_up, n[other], 0))
+                down_n = self._common(down_at, words, after, np.where(has_down, n[other], 0))
                 take_up = has_up & (~has_down | (up_n >= down_n))
                 found = has_up | has_down
                 chosen = np.where(take_up, up, down)
@@ -164,7 +166,7 @@ class RunIndex:
                 n[other] = np.where(found, np.where(take_up, up_n, down_n), -1)
             rank[:active] = self.target[place] + inside
             at[:active] = p - 1
-            size[:active] = n + 1
+            size[:active] = np.minimum(n + 1, most)
             lost = np.flatnonzero(size[:active] == 0)
             rank[lost], at[lost] = 0, self.first_at[0]
             length[here], where[here], ranks[here] = size[:active], at[:active], rank[:active]
@@ -211,8 +213,19 @@ def repeated_starts(
         if not len(asked):
             continue
         known = joined(np.flatnonzero(both[node] & ~later))
+        shares = -(-count[asked] // STARTS)
+        others = np.ones(len(piece), bool)
+        others[asked] = False
+        skipped = (np.arange(shares.sum()) - np.repeat(np.cumsum(shares) - shares, shares)) * STARTS
+        asked = np.repeat(asked, shares)
+        piece = np.concatenate([piece[others], piece[asked]])
+        start, count = (
+            np.concatenate([start[others], start[asked] + skipped]),
+            np.concatenate([count[others], np.minimum(count[asked] - skipped, STARTS)]),
+        )
+        asked = np.arange(others.sum(), len(piece))
         index = RunIndex.build(known, suffix_order(known, _ends_after(known), eight_symbols(known)))
-        length, _, _ = index.matching_statistics(joined(asked))
+        length, _, _ = index.matching_statistics(joined(asked), size)
         spread = count[asked] + size  # symbols of each run, its end included
         inside = np.arange(len(length)) - np.repeat(np.cumsum(spread) - spread, spread)
         place = np.repeat(start[asked], spread) + inside
@@ -220,9 +233,7 @@ def repeated_starts(
         left = np.flatnonzero((length < size) & (inside < np.repeat(count[asked], spread)))
         place, of = place[left], np.repeat(piece[asked], spread)[left]
         heads = np.flatnonzero(np.diff(place, prepend=-2) != 1)
-        others = np.ones(len(piece), bool)
-        others[asked] = False
-        piece = np.concatenate([piece[others], of[heads]])
-        start = np.concatenate([start[others], place[heads]])
-        count = np.concatenate([count[others], np.diff(np.append(heads, len(place)))])
+        piece = np.concatenate([piece[: asked[0]], of[heads]])
+        start = np.concatenate([start[: asked[0]], place[heads]])
+        count = np.concatenate([count[: asked[0]], np.diff(np.append(heads, len(place)))])
     return text, found
