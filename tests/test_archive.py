@@ -41,3 +41,15 @@ def test_quarantine_mode_sets_aside_exactly_the_invalid_records(spark, small):
     kept = spark.read.parquet(f"{root}/quarantine").where(F.col("run_id") == run_id)
     assert kept.count() == counts[run_id]
     assert kept.where(F.col("reason").isNull()).count() == 0
+
+
+def test_archive_is_compressed_and_written_without_a_sort(spark, small):
+    feed, runs = tables.feed_records(spark, small), tables.pull_runs(spark, small)
+    out = new_run_dir(spark, "t-compressed")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None)
+    archive.archive_pull_records(feed, runs, out)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == before
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(out).select("path", "length")
+    assert files.count() and all(r["path"].endswith(".json.gz") for r in files.collect())
+    texts = feed.select(F.to_json(F.struct(*feed.columns)).alias("record")).agg(F.sum(F.length("record")))
+    assert files.agg(F.sum("length")).first()[0] * 5 < texts.first()[0]
