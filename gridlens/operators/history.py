@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.operators.feed import (
-    ARRIVAL_ORDER, ok_pulls, pull_log, typed_records, valid_readings,
+    latest_readings, ok_pulls, pull_log, typed_records, valid_readings,
 )
 from gridlens.operators.upsert import upsert_generation
 from gridlens.schemas import READING_KEY, REVISABLE_COLUMNS
@@ -154,4 +154,4 @@ def runs_up_to(runs: DataFrame, run_id: int) -> DataFrame:
 
 def raw_as_of_run(raw: DataFrame, feed: DataFrame, runs: DataFrame, run_id: int) -> DataFrame:
     """The raw table right after pull ``run_id`` was loaded; later pulls ignored."""
-    return upsert_generation(raw, valid_readings(feed, runs_up_to(runs, run_id)))
+    return upsert_generation(raw, latest_readings(feed, runs_up_to(runs, run_id)))
