@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import parse_period, parse_value, rejection_reason
 from gridlens.schemas import BUSINESS_COLUMNS, READING_KEY
+from gridlens.session import new_run_dir
 
 ARRIVAL_ORDER = ["run_ts", "run_id", "page_no", "row_no"]
 
@@ -22,6 +23,9 @@ OK = "ok"
 PAGE_STEP = 1 << 31
 PULL_STEP = 1 << 62
 
+# Words of 64 bits, one bit a pull, that mark which pulls hold a key.
+PULL_WORDS = 8
+
 
 def pull_log(runs: DataFrame) -> DataFrame:
     """The run log with logged-twice rows collapsed to one row per run_id."""
@@ -162,12 +166,46 @@ def load_metrics(feed: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def repeated_keys(feed: DataFrame) -> DataFrame:
+    """Distinct key texts that some pull delivers more than once, as a stored table.
+
+    Per key, each pull sets its own bit: records beyond the number of set bits are repeats.
+    So no row per pull and key is shuffled, whatever the order or number of pulls.
+    """
+    place = F.pmod("run_id", F.lit(64 * PULL_WORDS))
+    bit = F.expr("shiftleft(1L, CAST(pmod(run_id, 64) AS INT))")
+    words = [
+        F.bit_or(F.when(F.floor(place / 64) == i, bit).otherwise(F.lit(0).cast("bigint"))).alias(f"_w{i}")
+        for i in range(PULL_WORDS)
+    ]
+    span = (F.col("run_id") - place).alias("_span")
+    seen = merged_tasks(feed).groupBy(*READING_KEY, span).agg(F.count(F.lit(1)).alias("_n"), *words)
+    pulls = sum((F.bit_count(f"_w{i}") for i in range(1, PULL_WORDS)), F.bit_count("_w0"))
+    return stored_keys(seen.where(F.col("_n") > pulls).select(*READING_KEY))
+
+
+def stored_keys(keys: DataFrame) -> DataFrame:
+    """Distinct keys written as a table, so that a join knows its size and needn't shuffle the archive."""
+    path = new_run_dir(keys.sparkSession, "keys")
+    keys.distinct().write.parquet(path)
+    return keys.sparkSession.read.schema(keys.schema).parquet(path)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose key is among ``keys`` (or is not: ``left_anti``); null equals null."""
+    same = F.lit(True)
+    for c in READING_KEY:
+        same = same & rows[c].eqNullSafe(keys[c])
+    return rows.join(keys, same, how)
+
+
 def duplicate_keys_in_run(feed: DataFrame) -> DataFrame:
     """Keys delivered two or more times within one pull, as text, nulls grouping.
 
     ``identical`` is true when every copy agrees on all seven texts. It is
     decided from per-column min, max and null counts, which combine
     map-side, so a key repeated a million times costs no more than twice.
+    Only records of keys that some pull repeats are grouped by pull.
     """
     others = [c for c in BUSINESS_COLUMNS if c not in READING_KEY]
     aggs = [F.count(F.lit(1)).alias("copies")]
@@ -176,7 +214,7 @@ def duplicate_keys_in_run(feed: DataFrame) -> DataFrame:
             F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"),
             F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}"),
         ]
-    grouped = feed.groupBy("run_id", *READING_KEY).agg(*aggs).where(F.col("copies") >= 2)
+    grouped = with_keys(feed, repeated_keys(feed)).groupBy("run_id", *READING_KEY).agg(*aggs).where(F.col("copies") >= 2)
     same = F.lit(True)
     for c in others:
         all_null = F.col(f"_nulls_{c}") == F.col("copies")

@@ -46,3 +46,14 @@ def test_latest_readings_stand_for_all(spark, archive):
     assert latest.count() == every.select(*schemas.BUSINESS_COLUMNS).distinct().count() + 1  # "7" and "7.00"
     row = got.where(F.hour("period") == 3).first()
     assert (row["value"], row["_order"]["page_no"], row["_order"]["row_no"]) == (Decimal(1), 1, 1)
+
+
+def test_repeats_are_found_without_a_row_per_pull(spark, archive):
+    feed, _ = archive
+    # Run ids far apart and a key of nulls: pulls keep apart, nulls group together.
+    far = [(run, 0, row, None, "AAA", "n", "COL", "Coal", "1", "MW") for run, row in [(1, 50), (513, 50), (514, 1), (514, 2)]]
+    feed = feed.union(spark.createDataFrame(far, schemas.FEED_RECORDS))
+    got = {tuple(r) for r in fd.duplicate_keys_in_run(feed).collect()}
+    assert got == {(3, "2026-04-01T03", "AAA", "COL", 3, False), (514, None, "AAA", "COL", 2, True)}
+    keys = {r["period"] for r in fd.repeated_keys(feed).collect()}
+    assert keys == {"2026-04-01T03", None}
