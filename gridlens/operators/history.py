@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions import parse_period
 from gridlens.operators.feed import (
-    latest_readings, ok_pulls, pull_log, typed_records, valid_readings,
+    latest_readings, merged_tasks, numbered_pulls, ok_pulls, pull_log, repeated_keys, stored_keys,
+    typed_records, valid_readings, with_keys,
 )
 from gridlens.operators.upsert import upsert_generation
-from gridlens.schemas import READING_KEY, REVISABLE_COLUMNS
+from gridlens.schemas import BUSINESS_COLUMNS, READING_KEY, REVISABLE_COLUMNS
+from gridlens.session import new_run_dir
 
 MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -22,11 +25,51 @@ MICROS_PER_HOUR = 3_600_000_000.0
 PERIOD_TEXT = "yyyy-MM-dd'T'HH"
 
 
+def spells(feed: DataFrame, runs: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """What valid records said of each key, and from which pull to which; and the keys to follow.
+
+    A spell is a key (as text) with one content of ``fields``, its records ``n`` and its
+    ``first`` and ``last`` pull. Pulls deliver the same readings again and again, so there are
+    far fewer spells than records. They tell a key's whole history unless some pull repeats
+    the key or an earlier content returns. Those keys are given apart, to be followed record
+    by record, and have no spells.
+    """
+    pulls = F.broadcast(numbered_pulls(runs).select("run_id", "pull_no"))
+    texts = merged_tasks(feed).join(pulls, "run_id").groupBy(*BUSINESS_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("pull_no").alias("_first"), F.max("pull_no").alias("_last"),
+    )
+    valid = typed_records(texts).where(F.col("reason").isNull()).withColumn("value", F.col("_value"))
+    found = valid.groupBy(*READING_KEY, *fields).agg(
+        F.sum("_n").alias("n"), F.min("_first").alias("first"), F.max("_last").alias("last"),
+    )
+    path = new_run_dir(feed.sparkSession, "spells")
+    found.write.parquet(path)
+    found = feed.sparkSession.read.schema(found.schema).parquet(path)
+    earlier = Window.partitionBy(*READING_KEY).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    returning = found.withColumn("_till", F.max("last").over(earlier)).where(F.col("first") <= F.col("_till"))
+    followed = stored_keys(returning.select(*READING_KEY).union(repeated_keys(feed)))
+    return with_keys(found, followed, "left_anti"), followed
+
+
 def revision_history(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per key: pulls holding it, distinct values, first and last value, changes.
 
     ``changes`` counts records whose value differs from the key's previous
     record; an identical page-edge repeat adds none.
+    """
+    settled, followed = spells(feed, runs, ["value"])
+    calm = settled.groupBy(*READING_KEY).agg(
+        F.sum("n").alias("pulls"), F.count(F.lit(1)).alias("distinct_values"),
+        F.min_by("value", "first").alias("first_value"), F.max_by("value", "last").alias("last_value"),
+        (F.count(F.lit(1)) - 1).alias("changes"),
+    )
+    return calm.withColumn("period", parse_period(F.col("period"))).unionByName(
+        followed_revisions(with_keys(feed, followed), runs)
+    )
+
+
+def followed_revisions(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """:func:`revision_history` from the sequence of each key's records.
 
     Records are first summarised per (key, pull, page), a group no larger
     than a page: its first and last value, the changes inside it, and its

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlens import schemas
 from gridlens.operators import feed as fd
-from gridlens.operators import upsert
+from gridlens.operators import history, upsert
 
 START = dt.datetime(2026, 4, 1)
 
@@ -57,3 +57,14 @@ def test_repeats_are_found_without_a_row_per_pull(spark, archive):
     assert got == {(3, "2026-04-01T03", "AAA", "COL", 3, False), (514, None, "AAA", "COL", 2, True)}
     keys = {r["period"] for r in fd.repeated_keys(feed).collect()}
     assert keys == {"2026-04-01T03", None}
+
+
+def test_histories_from_spells_equal_those_record_by_record(spark, archive):
+    feed, runs = archive
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    got = history.revision_history(feed, runs)
+    assert rows(got) == rows(history.followed_revisions(feed, runs))
+    # 7, 8, 7, 7.00, (x), 8, 9: three values, four changes.
+    assert [tuple(r)[3:] for r in got.where(F.hour("period") == 2).collect()] == [(6, 3, Decimal(7), Decimal(9), 4)]
+    # Only the returning and the repeated key need their records followed.
+    assert {r["period"][-2:] for r in history.spells(feed, runs, ["value"])[1].collect()} == {"02", "03"}
