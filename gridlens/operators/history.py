@@ -127,6 +127,41 @@ def late_arrivals(feed: DataFrame, runs: DataFrame, raw: DataFrame,
 def run_change_summary(raw: DataFrame, feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per ``ok`` pull: records, invalid records, and keys inserted/updated/unchanged.
 
+    A key changes where a spell of it begins. Each other valid record leaves its key as it
+    was, so those are counted, not compared.
+    """
+    settled, followed = spells(feed, runs, REVISABLE_COLUMNS)
+    number = F.row_number().over(Window.partitionBy(*READING_KEY).orderBy("first"))
+    old = F.struct(*[F.col(c) for c in REVISABLE_COLUMNS])
+    raw_side = raw.select(
+        F.date_format("period", PERIOD_TEXT).alias("period"), "respondent", "fueltype", old.alias("old"),
+    )
+    begun = settled.withColumn("_number", number).join(raw_side, READING_KEY, "left")
+    opening, known = F.col("_number") == 1, F.col("old").isNotNull()
+    differs = F.lit(False)
+    for c in REVISABLE_COLUMNS:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"old.{c}"))
+    changes = begun.groupBy(F.col("first").alias("pull_no")).agg(
+        F.count_if(opening & ~known).alias("_inserted"), F.count_if(~opening | (known & differs)).alias("_updated"),
+    ).join(numbered_pulls(runs), "pull_no").select("run_id", "_inserted", "_updated")
+    counts = typed_records(feed).join(F.broadcast(ok_pulls(runs)), "run_id").groupBy("run_id", "run_ts").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason").isNotNull()).alias("invalid"),
+    )
+    apart = followed_changes(raw, with_keys(feed, followed), runs).select(
+        "run_id", (F.col("records") - F.col("invalid")).alias("_valid"),
+        *[F.col(c).alias(f"_f_{c}") for c in ("inserted", "updated", "unchanged")],
+    )
+    joined = counts.join(changes, "run_id", "left").join(apart, "run_id", "left").fillna(0)
+    same = F.col("records") - F.col("invalid") - F.col("_valid") - F.col("_inserted") - F.col("_updated")
+    return joined.select(
+        "run_id", "run_ts", "records", "invalid", (F.col("_inserted") + F.col("_f_inserted")).alias("inserted"),
+        (F.col("_updated") + F.col("_f_updated")).alias("updated"), (same + F.col("_f_unchanged")).alias("unchanged"),
+    )
+
+
+def followed_changes(raw: DataFrame, feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """:func:`run_change_summary` from the sequence of each key's records.
+
     Each key's winning record in a pull is compared with the table as it
     stood before that pull: the key's winner in its latest earlier pull, or
     the raw row when no earlier pull held it.

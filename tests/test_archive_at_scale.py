@@ -66,5 +66,11 @@ def test_histories_from_spells_equal_those_record_by_record(spark, archive):
     assert rows(got) == rows(history.followed_revisions(feed, runs))
     # 7, 8, 7, 7.00, (x), 8, 9: three values, four changes.
     assert [tuple(r)[3:] for r in got.where(F.hour("period") == 2).collect()] == [(6, 3, Decimal(7), Decimal(9), 4)]
+    old = [(1, START + dt.timedelta(hours=1), "AAA", "An operator", "COL", "Coal", Decimal(6), "MW", START)]
+    raw = spark.createDataFrame(old, schemas.GENERATION_RAW)
+    summary = history.run_change_summary(raw, feed, runs)
+    assert rows(summary) == rows(history.followed_changes(raw, feed, runs))
+    first = summary.where("run_id = 1").first()
+    assert (first["records"], first["inserted"], first["updated"], first["unchanged"]) == (2, 1, 1, 0)
     # Only the returning and the repeated key need their records followed.
     assert {r["period"][-2:] for r in history.spells(feed, runs, ["value"])[1].collect()} == {"02", "03"}
