@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from gridlens.operators import feed as fd
 from gridlens.operators.upsert import as_state, merge_state
 from gridlens.plans.store import DateVersionedTable
 from gridlens.schemas import BUSINESS_COLUMNS, RAW_COLUMNS
-from gridlens.session import new_run_dir
+from gridlens.session import new_run_dir, unsorted_folders
 
 RAW_STATE_SCHEMA = T.StructType(schemas.GENERATION_RAW.fields + [
     T.StructField("_order", T.StructType([
@@ -103,8 +103,21 @@ def _pull_info(runs: DataFrame, run_id: int):
     return row
 
 
+def _checks() -> list[Column]:
+    valid = F.col("reason").isNull()
+    return [
+        F.count(F.lit(1)).alias("rows"), F.count_if(~valid).alias("invalid"),
+        F.collect_set(F.when(valid, F.to_date("_period"))).alias("days"),
+    ]
+
+
+def check_pulls(feed: DataFrame) -> dict[int, Row]:
+    """Per pull: its records, how many are invalid, and the days that the others touch (one small row each)."""
+    return {r["run_id"]: r for r in fd.typed_records(feed).groupBy("run_id").agg(*_checks()).collect()}
+
+
 def ingest_pull(table: DateVersionedTable, feed: DataFrame, runs: DataFrame, run_id: int,
-                on_invalid: str = "fail", quarantine_dir: str | None = None
+                on_invalid: str = "fail", quarantine_dir: str | None = None, checked: Row | None = None
                 ) -> LoadReport:
     """Validate one pull as a whole, then upsert it into the table in one commit.
 
@@ -118,16 +131,12 @@ def ingest_pull(table: DateVersionedTable, feed: DataFrame, runs: DataFrame, run
     One aggregate over the pull yields its row count, its invalid count and
     the days its valid records touch (at most the days of its window), so
     the load knows what to validate and what to rewrite before any write.
+    ``checked`` is that pull's row of :func:`check_pulls`, if known already.
     """
     info = _pull_info(runs, run_id)
     pull = feed.where(F.col("run_id") == F.lit(run_id))
     typed = fd.typed_records(pull)
-    valid = F.col("reason").isNull()
-    stats = typed.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~valid).alias("invalid"),
-        F.collect_set(F.when(valid, F.to_date("_period"))).alias("days"),
-    ).first()
+    stats = checked or typed.agg(*_checks()).first()
     report = LoadReport(run_id, int(stats["rows"]), int(stats["invalid"]),
                         info["window_start"], info["window_end"], committed=False)
     if report.invalid and on_invalid == "fail":
@@ -168,7 +177,8 @@ def check_records(feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 def by_pull(feed: DataFrame) -> DataFrame:
     """The archive laid out with a folder for each pull, so that loading one reads only its own files."""
     path = new_run_dir(feed.sparkSession, "feed-by-pull")
-    feed.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(path)
+    with unsorted_folders(feed.sparkSession):
+        feed.write.partitionBy("run_id").parquet(path)
     return feed.sparkSession.read.schema(feed.schema).parquet(path).select(*feed.columns)
 
 
@@ -210,24 +220,19 @@ def replay_pulls(table: DateVersionedTable, feed: DataFrame, runs: DataFrame,
     A pull with any invalid record is rejected whole and changes nothing.
     Pulls already recorded in the commit log are skipped, so a replay that
     stopped (``stop_after`` pulls simulates that) resumes where it left off.
-    Invalid counts of all pulls come from one aggregate over the archive.
+    All pulls are checked by one aggregate over the archive.
     ``pulls_per_commit`` above 1 groups consecutive valid pulls into one
     commit, which cuts per-commit work on long archives with the same result.
     """
     report = ReplayReport()
     applied = table.applied_runs()
-    invalid = {
-        r["run_id"]: r
-        for r in fd.with_reason(feed).groupBy("run_id").agg(
-            F.count_if(F.col("reason").isNotNull()).alias("invalid"), F.count("*").alias("rows")
-        ).where(F.col("invalid") > 0).collect()
-    }
+    checked = check_pulls(feed)
     done = 0
     pending: list[int] = []
 
     def flush() -> None:
         if len(pending) == 1:
-            report.applied.append(ingest_pull(table, feed, runs, pending[0]))
+            report.applied.append(ingest_pull(table, feed, runs, pending[0], checked=checked[pending[0]]))
         elif pending:
             report.applied.append(ingest_pulls(table, feed, runs, list(pending)))
         pending.clear()
@@ -238,9 +243,10 @@ def replay_pulls(table: DateVersionedTable, feed: DataFrame, runs: DataFrame,
         if run_id in applied:
             report.skipped_as_applied.append(run_id)
             continue
-        if invalid.get(run_id):
+        found = checked[run_id]
+        if found["invalid"]:
             info = _pull_info(runs, run_id)
-            report.rejected.append(LoadReport(run_id, invalid[run_id]["rows"], invalid[run_id]["invalid"],
+            report.rejected.append(LoadReport(run_id, found["rows"], found["invalid"],
                                               info["window_start"], info["window_end"], False))
             continue
         pending.append(run_id)
