@@ -1,8 +1,8 @@
 """How the archive changed the raw table: revisions, late data, per-pull effects.
 
-Records of one key are ordered by arrival; a key is one hour of one series,
-and each pull delivers it at most once plus page-edge repeats, so the
-per-key windows below hold at most a few rows per pull.
+Records of one key are ordered by arrival. Most only repeat what an earlier pull
+said, so histories are told from spells of equal content, and record by record
+only for keys that a pull repeats or whose earlier content returns.
 """
 
 from __future__ import annotations
