@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import parse_period
 from gridlens.operators.feed import (
-    latest_readings, merged_tasks, numbered_pulls, ok_pulls, pull_log, repeated_keys, stored_keys,
-    typed_records, valid_readings, with_keys,
+    PAGE_STEP, PULL_STEP, latest_readings, merged_tasks, numbered_pulls, ok_pulls, placed_records, pull_log,
+    repeated_keys, stored_keys, typed_records, valid_readings, with_keys,
 )
 from gridlens.operators.upsert import upsert_generation
 from gridlens.schemas import BUSINESS_COLUMNS, READING_KEY, REVISABLE_COLUMNS
@@ -51,6 +51,55 @@ def spells(feed: DataFrame, runs: DataFrame, fields: list[str]) -> tuple[DataFra
     return with_keys(found, followed, "left_anti"), followed
 
 
+def contents(feed: DataFrame, pulls: DataFrame) -> DataFrame:
+    """What the valid records of numbered pulls said of each key, as a stored table.
+
+    A row is a key with one content, the first pull that held it (``first``) and its latest
+    arrival: ``last`` (the pull), ``page_no`` and ``row_no``. ``hour`` is the period as text.
+    """
+    texts = placed_records(feed, pulls).groupBy(*BUSINESS_COLUMNS).agg(
+        F.min("pull_no").alias("_first"), F.max("_at").alias("_last"),
+    )
+    valid = typed_records(texts).where(F.col("reason").isNull()).withColumns({"value": F.col("_value"), "hour": F.col("period")})
+    found = valid.groupBy("hour", F.col("_period").alias("period"), *READING_KEY[1:], *REVISABLE_COLUMNS).agg(
+        F.min("_first").alias("first"), F.max("_last").alias("_last"),
+    ).select(
+        "hour", *READING_KEY, *REVISABLE_COLUMNS, "first", F.expr(f"CAST(_last DIV {PULL_STEP}BD AS INT)").alias("last"),
+        F.expr(f"CAST(_last % {PULL_STEP}BD DIV {PAGE_STEP} AS INT)").alias("page_no"),
+        F.expr(f"CAST(_last % {PAGE_STEP}BD AS INT)").alias("row_no"),
+    )
+    path = new_run_dir(feed.sparkSession, "contents")
+    found.write.parquet(path)
+    return feed.sparkSession.read.schema(found.schema).parquet(path)
+
+
+def content_changes(found: DataFrame, feed: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Each content that a key took on, with the pull that brought it (``pull_no``).
+
+    ``found`` are the :func:`contents` of these pulls. A content begins with its first pull,
+    unless contents of the key overlap or return: the records of such keys are followed pull
+    by pull. ``opening`` marks a key's first content.
+    """
+    columns = [*READING_KEY, *REVISABLE_COLUMNS, "pull_no", "opening"]
+    earlier = Window.partitionBy(*READING_KEY).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    begun = found.withColumn("_till", F.max("last").over(earlier))
+    followed = stored_keys(begun.where(F.col("first") <= F.col("_till")).select("hour", *READING_KEY[1:]))
+    settled = begun.join(followed, ["hour", *READING_KEY[1:]], "left_anti").select(
+        *READING_KEY, *REVISABLE_COLUMNS, F.col("first").alias("pull_no"), F.col("_till").isNull().alias("opening"),
+    )
+    records = with_keys(feed, followed.withColumnRenamed("hour", "period"))
+    typed = typed_records(placed_records(records, pulls)).where(F.col("reason").isNull()).withColumns(
+        {"period": F.col("_period"), "value": F.col("_value")}
+    )
+    content = F.struct(*REVISABLE_COLUMNS)
+    won = typed.groupBy(*READING_KEY, "pull_no").agg(F.max_by(content, "_at").alias("now"))
+    before = F.lag("now").over(Window.partitionBy(*READING_KEY).orderBy("pull_no"))
+    turns = won.withColumn("before", before).where(~F.col("now").eqNullSafe(F.col("before")))
+    return settled.select(*columns).unionByName(
+        turns.select(*READING_KEY, "now.*", "pull_no", F.col("before").isNull().alias("opening"))
+    )
+
+
 def revision_history(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per key: pulls holding it, distinct values, first and last value, changes.
 

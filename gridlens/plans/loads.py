@@ -3,6 +3,10 @@
 The raw table lives in a :class:`DateVersionedTable`; a pull rewrites only
 the days it touches, as one commit. The commit log records which pull each
 commit applied, so a replay that stops resumes after its last commit.
+
+A replay works out what every pull changed in one pass over the archive. Each
+pull still has a commit of its own, which stores only the changed rows, and
+the days are rewritten once, at the end.
 """
 
 from __future__ import annotations
@@ -16,9 +20,10 @@ from pyspark.sql import types as T
 
 from gridlens import schemas
 from gridlens.operators import feed as fd
-from gridlens.operators.upsert import as_state, merge_state
+from gridlens.operators.history import content_changes, contents
+from gridlens.operators.upsert import as_state, identities, merge_state
 from gridlens.plans.store import DateVersionedTable
-from gridlens.schemas import BUSINESS_COLUMNS, RAW_COLUMNS
+from gridlens.schemas import BUSINESS_COLUMNS, RAW_COLUMNS, READING_KEY, REVISABLE_COLUMNS
 from gridlens.session import new_run_dir, unsorted_folders
 
 RAW_STATE_SCHEMA = T.StructType(schemas.GENERATION_RAW.fields + [
@@ -103,22 +108,17 @@ def _pull_info(runs: DataFrame, run_id: int):
     return row
 
 
-def _checks() -> list[Column]:
-    valid = F.col("reason").isNull()
-    return [
-        F.count(F.lit(1)).alias("rows"), F.count_if(~valid).alias("invalid"),
-        F.collect_set(F.when(valid, F.to_date("_period"))).alias("days"),
-    ]
+def _counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason").isNotNull()).alias("invalid")]
 
 
 def check_pulls(feed: DataFrame) -> dict[int, Row]:
-    """Per pull: its records, how many are invalid, and the days that the others touch (one small row each)."""
-    return {r["run_id"]: r for r in fd.typed_records(feed).groupBy("run_id").agg(*_checks()).collect()}
+    """Per pull: its records, and how many of them are invalid (one small row each)."""
+    return {r["run_id"]: r for r in fd.typed_records(feed).groupBy("run_id").agg(*_counts()).collect()}
 
 
 def ingest_pull(table: DateVersionedTable, feed: DataFrame, runs: DataFrame, run_id: int,
-                on_invalid: str = "fail", quarantine_dir: str | None = None, checked: Row | None = None
-                ) -> LoadReport:
+                on_invalid: str = "fail", quarantine_dir: str | None = None) -> LoadReport:
     """Validate one pull as a whole, then upsert it into the table in one commit.
 
     With ``on_invalid="fail"`` any invalid record rejects the pull and
@@ -131,12 +131,12 @@ def ingest_pull(table: DateVersionedTable, feed: DataFrame, runs: DataFrame, run
     One aggregate over the pull yields its row count, its invalid count and
     the days its valid records touch (at most the days of its window), so
     the load knows what to validate and what to rewrite before any write.
-    ``checked`` is that pull's row of :func:`check_pulls`, if known already.
     """
     info = _pull_info(runs, run_id)
     pull = feed.where(F.col("run_id") == F.lit(run_id))
     typed = fd.typed_records(pull)
-    stats = checked or typed.agg(*_checks()).first()
+    days = F.collect_set(F.when(F.col("reason").isNull(), F.to_date("_period"))).alias("days")
+    stats = typed.agg(*_counts(), days).first()
     report = LoadReport(run_id, int(stats["rows"]), int(stats["invalid"]),
                         info["window_start"], info["window_end"], committed=False)
     if report.invalid and on_invalid == "fail":
@@ -213,6 +213,38 @@ def ingest_pulls(table: DateVersionedTable, feed: DataFrame, runs: DataFrame,
     return report
 
 
+def apply_in_turn(table: DateVersionedTable, feed: DataFrame, pulls: list[Row]) -> int:
+    """Commit each of these valid pulls, given in arrival order; returns the first one's version.
+
+    No pull may be older than what the table holds. The result is that of :func:`ingest_pull`
+    for one after the other, ids included. Pulls overlap, so the archive is first reduced to
+    the distinct contents of each key. They tell which pull changed which rows, and what the
+    table holds in the end.
+    """
+    spark = feed.sparkSession
+    numbered = spark.createDataFrame(
+        [(p["run_id"], p["run_ts"], n) for n, p in enumerate(pulls, 1)], "run_id long, run_ts timestamp_ntz, pull_no int"
+    )
+    found = contents(feed, numbered)
+    days = sorted(r[0] for r in found.select(F.to_date("period")).distinct().collect())
+    state = table.read(days)
+    state = state.unionByName(identities(found, numbered, state, table.max_id()))
+
+    old = state.select("id", *READING_KEY, "created_at", "_born", F.struct(*REVISABLE_COLUMNS).alias("old"))
+    changes = content_changes(found, feed, numbered).join(old, READING_KEY).where(
+        ~(F.col("opening") & F.struct(*REVISABLE_COLUMNS).eqNullSafe(F.col("old")))
+    )
+    last, first = (F.broadcast(numbered.select(F.col("pull_no").alias(c), *kept)) for c, kept in (
+        ("last", ["run_ts", "run_id"]), ("first", [F.col("run_ts").alias("first_seen")])))
+    readings = found.join(last, "last").join(first, "first").select(*fd.ARRIVAL_ORDER, *BUSINESS_COLUMNS, "first_seen")
+    order = F.lit(None).cast(RAW_STATE_SCHEMA["_order"].dataType)
+    return table.commit_in_turn(
+        changes.withColumn("_order", order).withColumnRenamed("pull_no", "step"),
+        [(f"pull {p['run_id']}", p["run_id"]) for p in pulls],
+        merge_state(state, readings, table.max_id()), days, label=f"days after pull {pulls[-1]['run_id']}",
+    )
+
+
 def replay_pulls(table: DateVersionedTable, feed: DataFrame, runs: DataFrame,
                  stop_after: int | None = None, pulls_per_commit: int = 1) -> ReplayReport:
     """Apply every archived ``ok`` pull in arrival order, one commit per pull.
@@ -220,38 +252,42 @@ def replay_pulls(table: DateVersionedTable, feed: DataFrame, runs: DataFrame,
     A pull with any invalid record is rejected whole and changes nothing.
     Pulls already recorded in the commit log are skipped, so a replay that
     stopped (``stop_after`` pulls simulates that) resumes where it left off.
-    All pulls are checked by one aggregate over the archive.
+    All pulls are checked by one aggregate over the archive, and applied by
+    :func:`apply_in_turn`; only pulls older than the table's newest reading
+    are loaded one at a time.
     ``pulls_per_commit`` above 1 groups consecutive valid pulls into one
-    commit, which cuts per-commit work on long archives with the same result.
+    commit with the same result.
     """
     report = ReplayReport()
     applied = table.applied_runs()
     checked = check_pulls(feed)
-    done = 0
+    log = {r["run_id"]: r for r in fd.pull_log(runs).collect()}  # one row a pull
     pending: list[int] = []
-
-    def flush() -> None:
-        if len(pending) == 1:
-            report.applied.append(ingest_pull(table, feed, runs, pending[0], checked=checked[pending[0]]))
-        elif pending:
-            report.applied.append(ingest_pulls(table, feed, runs, list(pending)))
-        pending.clear()
-
     for run_id in archived_ok_pulls(feed, runs):
-        if stop_after is not None and done >= stop_after:
+        if stop_after is not None and len(pending) >= stop_after:
             break
         if run_id in applied:
             report.skipped_as_applied.append(run_id)
             continue
-        found = checked[run_id]
-        if found["invalid"]:
-            info = _pull_info(runs, run_id)
-            report.rejected.append(LoadReport(run_id, found["rows"], found["invalid"],
-                                              info["window_start"], info["window_end"], False))
-            continue
-        pending.append(run_id)
-        done += 1
-        if len(pending) >= pulls_per_commit:
-            flush()
-    flush()
+        done = LoadReport(run_id, checked[run_id]["rows"], checked[run_id]["invalid"],
+                          log[run_id]["window_start"], log[run_id]["window_end"], False)
+        if done.invalid:
+            report.rejected.append(done)
+        else:
+            pending.append(run_id)
+            report.applied.append(done)
+    if pulls_per_commit > 1:
+        groups = [pending[i:i + pulls_per_commit] for i in range(0, len(pending), pulls_per_commit)]
+        report.applied = [
+            ingest_pulls(table, feed, runs, g) if len(g) > 1 else ingest_pull(table, feed, runs, g[0]) for g in groups
+        ]
+        return report
+    newest = table.read().agg(F.max("_order")).first()[0] if pending else None
+    late = [i for i in pending if newest and (log[i]["run_ts"], i) <= (newest["run_ts"], newest["run_id"])]
+    source = by_pull(feed) if len(late) > 1 else feed
+    report.applied[:len(late)] = [ingest_pull(table, source, runs, i) for i in late]
+    if in_turn := report.applied[len(late):]:
+        first = apply_in_turn(table, feed, [log[r.run_id] for r in in_turn])
+        for version, done in enumerate(in_turn, first):
+            done.version, done.committed = version, True
     return report

@@ -5,6 +5,9 @@ stop. Parquet alone cannot do that, so each write lands in a new folder
 ``data/version=<id>/period_date=<day>/`` holding only the days it rewrites,
 and becomes visible only when its commit record is written afterwards.
 A reader takes, for each day, the newest committed folder holding it.
+Several small changes in turn can be committed at once: each is a version of
+its own that stores only the rows it changed, and a last version holds the
+days as all of them leave them.
 Uncommitted folders left by a failed run are never read and never removed.
 
 Everything is written and read through Spark into the shared folder given
@@ -28,6 +31,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
     T.StructField("run_id", T.LongType()),
     T.StructField("run_ids", T.ArrayType(T.LongType())),
+    T.StructField("changes", T.StringType()),
 ])
 
 
@@ -98,13 +102,28 @@ class DateVersionedTable:
         full = T.StructType(self.schema.fields + [
             T.StructField("version", T.StringType()), T.StructField("period_date", T.DateType()),
         ])
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        df = (
-            self.spark.read.schema(full).option("basePath", f"{self.root}/data")
-            .parquet(*folders)
+        if folders:
+            df = (
+                self.spark.read.schema(full).option("basePath", f"{self.root}/data")
+                .parquet(*folders).select(*self.schema.fieldNames())
+            )
+        else:
+            df = self.spark.createDataFrame([], self.schema)
+        seen = [c for c in self.commits() if version is None or c["version"] <= version]
+        if seen and seen[-1]["changes"]:
+            df = self._changed(df, seen[-1], dates)
+        return df
+
+    def _changed(self, df: DataFrame, last, dates) -> DataFrame:
+        """``df`` with the rows changed by the commits up to ``last``, which share its folder of changes."""
+        stored = T.StructType([*self.schema.fields, T.StructField("version", T.LongType())])
+        rows = self.spark.read.schema(stored).parquet(f"{self.root}/changes/{last['changes']}").where(
+            F.col("version") <= last["version"]
         )
-        return df.select(*self.schema.fieldNames())
+        if dates is not None:
+            rows = rows.where(F.to_date(self.day_of).isin(list(dates)))
+        newest = rows.groupBy("id").agg(F.max_by(F.struct(*self.schema.fieldNames()), "version").alias("row")).select("row.*")
+        return df.join(newest.select("id"), "id", "left_anti").select(*df.columns).unionByName(newest)
 
     # -- write -------------------------------------------------------------
     def days_in(self, df: DataFrame) -> list:
@@ -121,8 +140,35 @@ class DateVersionedTable:
         commit record is written last; if anything fails before it, readers
         keep seeing the previous version.
         """
+        version = self._next_version()
+        folder, max_id = self._write(df, dates, version)
+        self._record([(version, folder, list(dates), max_id, label, run_id, run_ids, None)])
+        return version
+
+    def commit_in_turn(self, changes: DataFrame, steps: list[tuple[str, int]], df: DataFrame, dates: list, label: str) -> int:
+        """Commit one version for each of ``steps`` (label and run_id), then ``df`` as they leave ``dates``.
+
+        ``changes`` are the rows that each step changed, whole and known by their ``id``, with the
+        number of the step from 1 in ``step``. All versions become visible together, when their
+        records are written in one file. Returns the version of the first step.
+        """
+        first = self._next_version()
+        name = uuid.uuid4().hex
+        changes.select(*self.schema.fieldNames(), (F.col("step") + F.lit(first - 1)).cast("long").alias("version")).write.parquet(
+            f"{self.root}/changes/{name}"
+        )
+        version = first + len(steps)
+        folder, max_id = self._write(df, dates, version)
+        rows = [(first + i, None, [], None, text, run_id, None, name) for i, (text, run_id) in enumerate(steps)]
+        self._record([*rows, (version, folder, list(dates), max_id, label, None, None, None)])
+        return first
+
+    def _next_version(self) -> int:
         previous = self.commits()
-        version = (previous[-1]["version"] + 1) if previous else 1
+        return (previous[-1]["version"] + 1) if previous else 1
+
+    def _write(self, df: DataFrame, dates: list, version: int) -> tuple[str, int | None]:
+        """Write the rows of whole days to a new folder; returns it and the largest id so far."""
         folder = f"{version:08d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.root}/data/version={folder}"
         out = df.select(*self.schema.fieldNames()).withColumn(
@@ -139,8 +185,11 @@ class DateVersionedTable:
         max_id = None
         if has_id:
             max_id = max(int(seen.get.get("max_id") or 0), self.max_id())
-        row = (version, folder, list(dates), max_id, label, run_id, run_ids)
-        record = self.spark.createDataFrame([row], COMMIT_SCHEMA)
-        record.coalesce(1).write.json(f"{self.root}/_commits/{folder}")
-        self._log = previous + record.collect()
-        return version
+        return folder, max_id
+
+    def _record(self, rows: list[tuple]) -> None:
+        """Make versions visible by writing their commit records, in one file."""
+        previous = self.commits()
+        record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+        record.write.json(f"{self.root}/_commits/{uuid.uuid4().hex}")
+        self._log = previous + sorted(record.collect(), key=lambda r: r["version"])

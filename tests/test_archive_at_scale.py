@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from gridlens import schemas
 from gridlens.operators import feed as fd
 from gridlens.operators import history, upsert
+from gridlens.plans import loads
+from gridlens.session import new_run_dir
 
 START = dt.datetime(2026, 4, 1)
 
@@ -74,3 +76,34 @@ def test_histories_from_spells_equal_those_record_by_record(spark, archive):
     assert (first["records"], first["inserted"], first["updated"], first["unchanged"]) == (2, 1, 1, 0)
     # Only the returning and the repeated key need their records followed.
     assert {r["period"][-2:] for r in history.spells(feed, runs, ["value"])[1].collect()} == {"02", "03"}
+
+
+def test_replay_rewrites_each_day_once_and_keeps_every_version(spark, archive):
+    feed, runs = archive
+    rows = lambda df: sorted(map(tuple, df.select(*schemas.RAW_COLUMNS).collect()))
+    old = [(i, START + dt.timedelta(hours=h), "AAA", "An operator", "COL", "Coal", Decimal(v), "MW", START) for i, h, v in [(1, 1, 5), (2, 9, 6)]]
+    raw = spark.createDataFrame(old, schemas.GENERATION_RAW)
+    table, single = (loads.bootstrap(loads.raw_table(spark, new_run_dir(spark, "t-turns")), raw) for _ in range(2))
+    report = loads.replay_pulls(table, feed, runs)
+    assert [r.run_id for r in report.applied] == [1, 2, 3, 4, 6, 7] and [r.run_id for r in report.rejected] == [5, 9]
+    for done in report.applied:
+        version = loads.ingest_pull(single, feed, runs, done.run_id).version
+        assert rows(table.read(version=done.version)) == rows(single.read(version=version))
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, single.read().collect()))
+    assert sum(len(c["dates"]) for c in table.commits()[1:]) == 1  # one day, however many pulls touch it
+    day = table.days_in(raw)
+    assert rows(table.read(day, report.applied[2].version)) == rows(table.read(version=report.applied[2].version))
+    again = loads.raw_table(spark, table.root.rsplit("/", 1)[0])
+    assert loads.replay_pulls(again, feed, runs).applied == [] and rows(again.read()) == rows(single.read())
+
+
+def test_replay_puts_late_pulls_behind_newer_ones(spark, archive):
+    feed, runs = archive
+    raw = spark.createDataFrame([], schemas.GENERATION_RAW)
+    tables = [loads.bootstrap(loads.raw_table(spark, new_run_dir(spark, "t-late")), raw) for _ in range(2)]
+    loads.replay_pulls(tables[0], feed.where("run_id IN (3, 4)"), runs)
+    late = loads.replay_pulls(tables[0], feed, runs)
+    loads.replay_pulls(tables[1], feed, runs)
+    assert [r.run_id for r in late.applied] == [1, 2, 6, 7] and late.skipped_as_applied == [3, 4]
+    one, other = (sorted(map(str, t.read().drop("id").collect())) for t in tables)
+    assert one == other
