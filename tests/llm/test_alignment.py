@@ -98,3 +98,23 @@ def test_crowded_pairs_and_empty_tables(spark):
     assert [tuple(r) for r in found] == [(2, 2, 36_000, 9000)]
     assert alignment.align_tokens(docs.limit(0), *files).count() == 0
     assert alignment.align_tokens(docs.limit(3).withColumn("text", docs.text.substr(9, 1)), *files).count() == 3
+
+
+def test_each_word_is_encoded_once_whatever_surrounds_it(spark, monkeypatch):
+    files = read_vocabulary(name=BYTE_LEVEL), read_vocabulary(name=PIECES)
+    rng = random.Random(8)
+    parts = [" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "▁", "the", "café", "12", "'s", "!", "中文", "<s>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(300)]
+    words = alignment._Words(*files)
+    encoded = []
+    for side in words.sides:
+        monkeypatch.setattr(side, "encode", lambda new, encode=side.encode: encoded.append(list(new)) or encode(new))
+    for start in range(0, 300, 50):
+        sizes, groups, _, _ = words.align(texts[start : start + 50])
+        want, _, _ = _brute_force(texts[start : start + 50], *files)
+        assert [(*map(int, s), g) for s, g in zip(sizes.T, groups, strict=True)] == [(w[0], w[1], w[3], w[6]) for w in want]
+    assert len(sum(encoded, [])) == 2 * len(words.numbers)
+    encoded.clear()
+    words.align(["the café the café 12"] * 9)
+    words.align(["12 café the the"])
+    assert len(sum(encoded, [])) <= 2 * 3
