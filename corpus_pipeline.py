@@ -72,8 +72,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and the SHA-256 of the text that they decode to."""
-    vocabulary = queries.read_vocabulary()
-    coded = tokens.decode(tokens.encode(docs, vocabulary), vocabulary)
+    coded = tokens.encode_and_decode(docs, queries.read_vocabulary())
     return coded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

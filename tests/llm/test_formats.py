@@ -117,6 +117,8 @@ def test_tokens_of_chunks_equal_those_of_the_whole(spark):
     for i, text in enumerate(texts):
         assert rows[i]["token_ids"] == whole.encode_ordinary(text or "")
         assert bytes(rows[i]["decoded"]) == (text or "").encode()
+    both = tokens.encode_and_decode(docs, vocabulary, chunk=20, overlap=12)
+    assert both.schema == coded.schema and {r["doc_id"]: r for r in both.collect()} == rows
 
 
 def test_endless_blanks_and_words_are_encoded():

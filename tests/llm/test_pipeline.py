@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline as pipeline
+from gridlens.llm import mixing
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string"
 WORDS = {
@@ -93,3 +95,19 @@ def test_all_stages_in_turn(spark, tmp_path):
     assert result.columns == ["doc_id", "token_ids", "decoded_sha256"]
     assert set(_ids(result)) <= set(range(30))
     assert all(r["token_ids"] for r in result.collect())
+
+
+def test_each_task_of_a_stage_needs_one_python_process(spark):
+    docs = _docs(spark, [(1, "some words here", "en"), (2, None, None)])
+    coded = pipeline.tokenised(spark, docs, "")
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    want = {1: hashlib.sha256(b"some words here").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+    assert {r["doc_id"]: r["decoded_sha256"] for r in coded.collect()} == want
+
+
+def test_source_facts_start_no_python_process(spark, tmp_path):
+    _docs(spark, [(i, "some words here", "en") for i in range(9)]).write.parquet(f"{tmp_path}/docs")
+    mix = mixing.mix_sources(spark.read.parquet(f"{tmp_path}/docs"))
+    plan = mix._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
